@@ -95,11 +95,12 @@ def test_scan_team_responses(spark, root):
             continue
         try:
             body = json.loads(r["body"])
-        except ValueError:
+        except (ValueError, TypeError):
             continue
         if not isinstance(body, list):
             continue
         for pos, team in enumerate(body):
+            team = team if isinstance(team, dict) else {}
             want.append({"response_id": r["response_id"], "position": pos, "team_name": team.get("name"), "slug": team.get("slug")})
     check(jobs.scan_team_responses(spark, root), want, ["response_id", "position", "team_name", "slug"])
 
