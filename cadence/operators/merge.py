@@ -57,7 +57,9 @@ def _split(stored: DataFrame, batch_keys: DataFrame, keys: list[str]) -> tuple[D
     return stored.join(batch_keys, keys, "left_semi"), stored.join(batch_keys, keys, "left_anti")
 
 
-def merge_deployments(stored: DataFrame, observations: DataFrame, update_status: bool = True) -> DataFrame:
+def merge_deployments(
+    stored: DataFrame, observations: DataFrame, update_status: bool = True, changes_only: bool = False
+) -> DataFrame:
     """Merge normalized deployment observations into the stored deployments.
 
     ``observations`` are rows of ``normalize_deployments(..., with_order=True)``.
@@ -66,6 +68,8 @@ def merge_deployments(stored: DataFrame, observations: DataFrame, update_status:
     comes from the observation with the latest status time, ties to the later
     observation, except that a stored ``SUCCESS`` is never replaced by
     ``INACTIVE``; without it stored rows never change (insert only).
+    With ``changes_only`` only new and re-evaluated rows are returned, which
+    is what an incremental write needs.
     """
     keys = ["deployment_id"]
     obs = observations.where(F.col("commit_sha").isNotNull() & F.col("deployment_id").isNotNull())
@@ -109,11 +113,17 @@ def merge_deployments(stored: DataFrame, observations: DataFrame, update_status:
         )
     else:
         inserted = new_rows.select(*[F.col(f"first.{c}").alias(c) for c in DEPLOYMENT_COLUMNS])
+        if changes_only:
+            return inserted
         updated = hits.select(*DEPLOYMENT_COLUMNS)
+    if changes_only:
+        return updated.unionByName(inserted)
     return untouched.select(*DEPLOYMENT_COLUMNS).unionByName(updated).unionByName(inserted)
 
 
-def _upsert(stored: DataFrame, observations: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+def _upsert(
+    stored: DataFrame, observations: DataFrame, keys: list[str], columns: list[str], changes_only: bool = False
+) -> DataFrame:
     """Latest observation wins for every column except ``created_at``.
 
     ``created_at`` keeps the stored value, or the earliest observation's for a
@@ -131,17 +141,19 @@ def _upsert(stored: DataFrame, observations: DataFrame, keys: list[str], columns
     inserted = per_key.join(hits.select(*keys), keys, "left_anti").select(
         *[(F.col("first_created") if c == "created_at" else F.col(f"last.{c}")).alias(c) for c in columns]
     )
+    if changes_only:
+        return updated.unionByName(inserted)
     return untouched.select(*columns).unionByName(updated).unionByName(inserted)
 
 
-def merge_pull_requests(stored: DataFrame, observations: DataFrame) -> DataFrame:
+def merge_pull_requests(stored: DataFrame, observations: DataFrame, changes_only: bool = False) -> DataFrame:
     """Upsert merged-PR observations (already filtered to the tracked branch)."""
-    return _upsert(stored, observations, ["repository", "pr_number"], PULL_REQUEST_COLUMNS)
+    return _upsert(stored, observations, ["repository", "pr_number"], PULL_REQUEST_COLUMNS, changes_only)
 
 
-def merge_incidents(stored: DataFrame, observations: DataFrame) -> DataFrame:
+def merge_incidents(stored: DataFrame, observations: DataFrame, changes_only: bool = False) -> DataFrame:
     """Upsert production-incident observations; a reopened issue gets a NULL close time."""
-    return _upsert(stored, observations, ["repository", "issue_number"], INCIDENT_COLUMNS)
+    return _upsert(stored, observations, ["repository", "issue_number"], INCIDENT_COLUMNS, changes_only)
 
 
 def repository_teams(responses: DataFrame) -> DataFrame:

@@ -30,9 +30,14 @@ log = logging.getLogger(__name__)
 
 @dataclasses.dataclass
 class CollectorResult:
-    """Outputs of one collector run. ``table`` is the new stored table."""
+    """Outputs of one collector run.
+
+    ``table`` is the whole new stored table (lazy); ``changes`` holds only the
+    rows that are new or re-evaluated, which is all a run has to write.
+    """
 
     table: DataFrame
+    changes: DataFrame
     quarantined: DataFrame
     summary: DataFrame
     violations: DataFrame | None = None
@@ -71,11 +76,13 @@ def collect_deployments(
     obs = obs.where(F.col("created_at") >= F.lit(_since(as_of, lookback_hours)))
     obs = filter_environments(obs, environments)
     table = merge.merge_deployments(deployments, obs, update_status=update_status)
+    changes = merge.merge_deployments(deployments, obs, update_status=update_status, changes_only=True)
     teams = merge.repository_teams(team_responses)
     repos = merge.merge_repositories(repositories, obs.select("repository"), teams, as_of)
     metrics = merge.merge_daily_metrics(daily_metrics, table, as_of, whole_days=whole_days)
     return CollectorResult(
         table=table,
+        changes=changes,
         quarantined=failed_pages({"deployments": pages}),
         summary=summaries.deployment_summary(obs.where(F.col("commit_sha").isNotNull()).dropDuplicates(["deployment_id"])),
         violations=quality.constraint_violations(deployments=obs),
@@ -99,6 +106,7 @@ def collect_pull_requests(
     table = merge.merge_pull_requests(pull_requests, kept)
     return CollectorResult(
         table=table,
+        changes=merge.merge_pull_requests(pull_requests, kept, changes_only=True),
         quarantined=failed_pages({"pull_requests": pages}),
         summary=summaries.pull_request_summary(pages, as_of, base_branch, lookback_hours),
         violations=quality.constraint_violations(pull_requests=kept),
@@ -119,6 +127,7 @@ def collect_incidents(
     table = merge.merge_incidents(incidents, obs)
     return CollectorResult(
         table=table,
+        changes=merge.merge_incidents(incidents, obs, changes_only=True),
         quarantined=failed_pages({"issues": pages}),
         summary=summaries.incident_summary(pages, as_of, lookback_hours),
         violations=quality.constraint_violations(incidents=obs),
@@ -127,15 +136,19 @@ def collect_incidents(
 
 
 def write_result(result: CollectorResult, out_dir: str, table_name: str) -> dict[str, str]:
-    """Persist every output of a run under ``out_dir``; returns the paths written.
+    """Persist a run's outputs under ``out_dir``; returns the paths written.
 
-    The stored table is written partitioned by date like any stored table;
-    side outputs are small and written as plain Parquet.
+    The stored table itself is not rewritten: only ``changes`` are written
+    (partitioned like the table), ready for :func:`apply_changes`. The side
+    outputs are small aggregates or row lists and are written as plain
+    Parquet; the repository registry and rollup are whole (small) tables.
     """
     paths = {}
     for name, df in result.outputs().items():
-        path = os.path.join(out_dir, table_name if name == "table" else name)
         if name == "table":
+            continue
+        path = os.path.join(out_dir, name)
+        if name == "changes":
             write_table(df, path, table_name)
         elif name == "repositories":
             write_table(df, path, "repositories")
@@ -146,3 +159,30 @@ def write_result(result: CollectorResult, out_dir: str, table_name: str) -> dict
         paths[name] = path
     log.info("collector run for %s written to %s", table_name, out_dir)
     return paths
+
+
+def apply_changes(spark, table_dir: str, changes: DataFrame, table_name: str, insert_only: bool = False) -> None:
+    """Apply a run's changes to a table folder partitioned by ``created_date``.
+
+    Insert-only changes are appended as new files. Upserts rewrite only the
+    date partitions that hold changed keys: the new content of those
+    partitions is first materialized under the shared checkpoint folder (so
+    the table is never overwritten while it is being read) and then swapped
+    in with a dynamic partition overwrite. Untouched dates are not read.
+    """
+    from cadence.functions.timeutil import utc_date
+    from cadence.session import scratch_path
+    from cadence.sources.schemas import TABLE_KEYS, TABLE_SCHEMAS
+    from cadence.sources.tables import write_partitions
+
+    if insert_only:
+        write_table(changes, table_dir, table_name, mode="append")
+        return
+    cols = [f.name for f in TABLE_SCHEMAS[table_name].fields]
+    keys = TABLE_KEYS[table_name]
+    dates = changes.select(utc_date("created_at").alias("created_date")).distinct()
+    current = spark.read.parquet(table_dir).join(dates, "created_date", "left_semi").select(*cols)
+    content = current.join(changes.select(*keys), keys, "left_anti").unionByName(changes.select(*cols))
+    staging = scratch_path(spark, f"staging-{table_name}")
+    content.write.parquet(staging)
+    write_partitions(spark.read.parquet(staging), table_dir, table_name)

@@ -410,13 +410,6 @@ def repository_teams(spark, root):
 # --------------------------------------------------------------------------
 
 
-def _read_written(spark, path: str, name: str) -> DataFrame:
-    from cadence.sources.schemas import TABLE_SCHEMAS
-
-    cols = [f.name for f in TABLE_SCHEMAS[name].fields]
-    return spark.read.parquet(path).select(*cols)
-
-
 def collect_deployments(spark, root, as_of=DEFAULT_AS_OF, environments=""):
     result = collectors.collect_deployments(
         _t(spark, root, "deployment_pages"),
@@ -427,24 +420,24 @@ def collect_deployments(spark, root, as_of=DEFAULT_AS_OF, environments=""):
         as_of,
         environments=environments,
     )
-    paths = collectors.write_result(result, scratch_path(spark, "collect-deployments"), "deployments")
-    return _read_written(spark, paths["table"], "deployments")
+    collectors.write_result(result, scratch_path(spark, "collect-deployments"), "deployments")
+    return result.table
 
 
 def collect_pull_requests(spark, root, as_of=DEFAULT_AS_OF, base_branch="main"):
     result = collectors.collect_pull_requests(
         _t(spark, root, "pull_request_pages"), _t(spark, root, "pull_requests"), _t(spark, root, "deployments"), as_of, base_branch
     )
-    paths = collectors.write_result(result, scratch_path(spark, "collect-pull-requests"), "pull_requests")
-    return _read_written(spark, paths["table"], "pull_requests")
+    collectors.write_result(result, scratch_path(spark, "collect-pull-requests"), "pull_requests")
+    return result.table
 
 
 def collect_incidents(spark, root, as_of=DEFAULT_AS_OF):
     result = collectors.collect_incidents(
         _t(spark, root, "issue_pages"), _t(spark, root, "incidents"), _t(spark, root, "deployments"), as_of
     )
-    paths = collectors.write_result(result, scratch_path(spark, "collect-incidents"), "incidents")
-    return _read_written(spark, paths["table"], "incidents")
+    collectors.write_result(result, scratch_path(spark, "collect-incidents"), "incidents")
+    return result.table
 
 
 def export_reporting_tables(spark, root):

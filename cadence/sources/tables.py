@@ -43,22 +43,52 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFr
     return {name: read_table(spark, root, name) for name in names}
 
 
-def write_table(df: DataFrame, path: str, name: str, mode: str = "overwrite") -> None:
+def _partition_column(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
+    date_col = PARTITION_DATE.get(name)
+    if date_col == "date":
+        return df, ["date"]
+    if date_col is not None:
+        return df.withColumn("created_date", utc_date(date_col)), ["created_date"]
+    return df, []
+
+
+def write_table(
+    df: DataFrame,
+    path: str,
+    name: str,
+    mode: str = "overwrite",
+    files_per_partition: int = 1,
+) -> None:
     """Write a stored table as Parquet, partitioned by its date column.
 
     Fact tables are partitioned by ``created_date`` (the UTC date of the
-    immutable ``created_at``) so date-sliced queries prune whole folders.
+    immutable ``created_at``) so date-sliced queries and merges prune whole
+    folders. Rows are first shuffled on (date, salt), so each date is written
+    by ``files_per_partition`` tasks: file counts stay bounded no matter how
+    many input partitions there are, and one busy date is still spread over
+    several writers. Raise ``files_per_partition`` with the data volume
+    (roughly one per 128 MB of a day's data).
     """
-    date_col = PARTITION_DATE.get(name)
-    writer_df = df
-    if date_col == "date":
-        partition_by = ["date"]
-    elif date_col is not None:
-        writer_df = df.withColumn("created_date", utc_date(date_col))
-        partition_by = ["created_date"]
-    else:
-        partition_by = []
-    writer = writer_df.write.mode(mode)
+    out, partition_by = _partition_column(df, name)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        out = out.repartition(*[F.col(c) for c in partition_by], salt)
+        writer = out.write.mode(mode).partitionBy(*partition_by)
+    else:
+        writer = out.write.mode(mode)
     writer.parquet(path)
+
+
+def write_partitions(df: DataFrame, path: str, name: str, files_per_partition: int = 1) -> None:
+    """Replace only the date partitions present in ``df`` (dynamic partition overwrite)."""
+    out, partition_by = _partition_column(df, name)
+    if not partition_by:
+        raise ValueError(f"{name} is not partitioned")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+    (
+        out.repartition(*[F.col(c) for c in partition_by], salt)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
