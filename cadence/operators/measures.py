@@ -39,9 +39,14 @@ def lead_time_minutes(pull_requests: DataFrame, deployments: DataFrame) -> DataF
     return lead_time_pairs(pull_requests, deployments, how="inner")
 
 
-def median_lead_time_hours(pull_requests: DataFrame, deployments: DataFrame, by=BY_REPOSITORY) -> DataFrame:
-    """Interpolated median lead time in hours over PR-deployment pairs, by the PR's columns."""
-    pairs = lead_time_minutes(pull_requests, deployments)
+def median_lead_time_hours(
+    pull_requests: DataFrame, deployments: DataFrame, by=BY_REPOSITORY, pairs: DataFrame | None = None
+) -> DataFrame:
+    """Interpolated median lead time in hours over PR-deployment pairs, by the PR's columns.
+
+    ``pairs`` may be passed in precomputed (:func:`lead_time_minutes`).
+    """
+    pairs = pairs if pairs is not None else lead_time_minutes(pull_requests, deployments)
     return pairs.groupBy(*by).agg(
         F.count(F.lit(1)).alias("pairs"), _median_hours("lead_time_minutes").alias("median_lead_time_hours")
     )
@@ -65,13 +70,14 @@ def flagged(deployments: DataFrame, incidents: DataFrame, by=BY_REPOSITORY) -> D
     return flag_deployments(deployments.select(*cols), incidents.select("repository", "created_at"))
 
 
-def cfr_counts(deployments: DataFrame, incidents: DataFrame, by=BY_REPOSITORY) -> DataFrame:
+def cfr_counts(deployments: DataFrame, incidents: DataFrame, by=BY_REPOSITORY, flags: DataFrame | None = None) -> DataFrame:
     """Per group: deployments and those followed by an incident within 24 h.
 
     The stored deployments table is unique on ``deployment_id``, so row counts
     are distinct-deployment counts without a second shuffle on the id.
+    ``flags`` may be passed in precomputed (:func:`flagged`, with ``by``).
     """
-    f = flagged(deployments, incidents, by)
+    f = flags if flags is not None else flagged(deployments, incidents, by)
     return f.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_deployments"),
         F.sum("has_incident").cast("long").alias("deployments_with_incidents"),
@@ -91,9 +97,9 @@ def _cfr(num: str, den: str) -> Column:
     return F.coalesce(F.try_divide(F.col(num).cast("double") * F.lit(100.0), F.col(den).cast("double")), F.lit(0.0))
 
 
-def cfr_percent(deployments: DataFrame, incidents: DataFrame, by=BY_REPOSITORY) -> DataFrame:
+def cfr_percent(deployments: DataFrame, incidents: DataFrame, by=BY_REPOSITORY, flags: DataFrame | None = None) -> DataFrame:
     """Change failure rate over all deployments: 100 x flagged / total, unrounded."""
-    return cfr_counts(deployments, incidents, by).withColumn(
+    return cfr_counts(deployments, incidents, by, flags).withColumn(
         "cfr_percent", _cfr("deployments_with_incidents", "total_deployments")
     )
 

@@ -47,8 +47,19 @@ def _median_hours(col: str) -> Column:
 # --------------------------------------------------------------------------
 
 
-def scorecard(deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame, period: tuple[str, str]) -> DataFrame:
-    """The four metrics and their tiers, one row per repository seen in any fact."""
+def scorecard(
+    deployments: DataFrame,
+    pull_requests: DataFrame,
+    incidents: DataFrame,
+    period: tuple[str, str],
+    flags: DataFrame | None = None,
+    pairs: DataFrame | None = None,
+) -> DataFrame:
+    """The four metrics and their tiers, one row per repository seen in any fact.
+
+    ``flags`` (deployments with ``has_incident``) and ``pairs`` (lead-time
+    pairs) may be passed in when several datasets share them.
+    """
     repos = (
         deployments.select("repository")
         .union(pull_requests.select("repository"))
@@ -57,8 +68,8 @@ def scorecard(deployments: DataFrame, pull_requests: DataFrame, incidents: DataF
     )
     rate = measures.daily_deployment_rate(deployments).select("repository", "daily_rate")
     freq = measures.deployment_frequency_tier(deployments, *period).select("repository", F.col("tier").alias("frequency_tier"))
-    lead = measures.median_lead_time_hours(pull_requests, deployments).select("repository", "median_lead_time_hours")
-    cfr = measures.cfr_percent(deployments, incidents).select("repository", "cfr_percent")
+    lead = measures.median_lead_time_hours(pull_requests, deployments, pairs=pairs).select("repository", "median_lead_time_hours")
+    cfr = measures.cfr_percent(deployments, incidents, flags=flags).select("repository", "cfr_percent")
     mttr = measures.median_mttr_hours(incidents).select("repository", "median_mttr_hours")
     joined = reduce(lambda a, b: a.join(b, "repository", "left"), [repos, rate, freq, lead, cfr, mttr])
     return joined.select(
@@ -74,17 +85,25 @@ def scorecard(deployments: DataFrame, pull_requests: DataFrame, incidents: DataF
     )
 
 
-def weekly_scorecard(deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame) -> DataFrame:
+def weekly_scorecard(
+    deployments: DataFrame,
+    pull_requests: DataFrame,
+    incidents: DataFrame,
+    flags: DataFrame | None = None,
+    pairs: DataFrame | None = None,
+) -> DataFrame:
     """The four metrics per calendar week, every week from the first to the last with activity."""
-    d = deployments.select("deployment_id", "repository", "created_at").withColumn("week", week_start("created_at"))
-    flagged = measures.flagged(d, incidents, by=["week"])
+    if flags is None:
+        d = deployments.select("deployment_id", "repository", "created_at")
+        flags = measures.flagged(d, incidents)
+    flagged = flags.withColumn("week", week_start("created_at"))
     dep = flagged.groupBy("week").agg(
         F.count(F.lit(1)).alias("deployments"),
         F.countDistinct(utc_date("created_at")).alias("_days"),
         F.sum("has_incident").alias("_hit"),
     )
     lead = (
-        lead_time_pairs(pull_requests, deployments)
+        (pairs if pairs is not None else lead_time_pairs(pull_requests, deployments))
         .groupBy(week_start("deployed_at").alias("week"))
         .agg(_median_hours("lead_time_minutes").alias("median_lead_time_hours"))
     )
@@ -154,15 +173,22 @@ def deployment_success_rate(deployments: DataFrame, by=("repository",)) -> DataF
 # --------------------------------------------------------------------------
 
 
-def lead_time_trend(pull_requests: DataFrame, deployments: DataFrame) -> DataFrame:
+def lead_time_trend(pull_requests: DataFrame, deployments: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Weekly median lead time, pairs dated by deployment."""
-    pairs = lead_time_pairs(pull_requests, deployments)
+    pairs = pairs if pairs is not None else lead_time_pairs(pull_requests, deployments)
     return pairs.groupBy(week_start("deployed_at").alias("week")).agg(
         F.count(F.lit(1)).alias("pairs"), _median_hours("lead_time_minutes").alias("median_lead_time_hours")
     )
 
 
-def lead_time_histogram(pull_requests: DataFrame, deployments: DataFrame, lo: float = 0, hi: float = 168, bins: int = 7) -> DataFrame:
+def lead_time_histogram(
+    pull_requests: DataFrame,
+    deployments: DataFrame,
+    lo: float = 0,
+    hi: float = 168,
+    bins: int = 7,
+    pairs: DataFrame | None = None,
+) -> DataFrame:
     """Lead-time pairs per fixed-width hour bucket; bucket 0 underflow, ``bins + 1`` overflow."""
     width = (hi - lo) / bins
     hours = F.col("lead_time_minutes").cast("double") / 60.0
@@ -173,7 +199,7 @@ def lead_time_histogram(pull_requests: DataFrame, deployments: DataFrame, lo: fl
         .when(minutes >= hi * 60, bins + 1)
         .otherwise(F.floor((minutes - lo * 60) / (width * 60)).cast("int") + 1)
     )
-    pairs = lead_time_pairs(pull_requests, deployments).where(hours.isNotNull())
+    pairs = (pairs if pairs is not None else lead_time_pairs(pull_requests, deployments)).where(hours.isNotNull())
     counts = pairs.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("pairs"))
     spark = pull_requests.sparkSession
     edges = spark.range(0, bins + 2).select(
@@ -186,10 +212,10 @@ def lead_time_histogram(pull_requests: DataFrame, deployments: DataFrame, lo: fl
     )
 
 
-def lead_time_by_repository(pull_requests: DataFrame, deployments: DataFrame) -> DataFrame:
+def lead_time_by_repository(pull_requests: DataFrame, deployments: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per PR repository: PRs, deployed PRs, median lead time and tier; fastest first."""
     prs = pull_requests.groupBy("repository").agg(F.countDistinct("pr_number").alias("prs"))
-    pairs = lead_time_pairs(pull_requests, deployments)
+    pairs = pairs if pairs is not None else lead_time_pairs(pull_requests, deployments)
     med = pairs.groupBy("repository").agg(
         F.countDistinct("pr_number").alias("deployed_prs"), _median_hours("lead_time_minutes").alias("median_lead_time_hours")
     )
@@ -211,10 +237,11 @@ def lead_time_by_repository(pull_requests: DataFrame, deployments: DataFrame) ->
 # --------------------------------------------------------------------------
 
 
-def cfr_trend(deployments: DataFrame, incidents: DataFrame) -> DataFrame:
+def cfr_trend(deployments: DataFrame, incidents: DataFrame, flags: DataFrame | None = None) -> DataFrame:
     """Weekly CFR from summed counts (never an average of daily rates)."""
-    d = deployments.select("deployment_id", "repository", "created_at").withColumn("week", week_start("created_at"))
-    counts = measures.cfr_counts(d, incidents, by=["week"])
+    if flags is None:
+        flags = measures.flagged(deployments.select("deployment_id", "repository", "created_at"), incidents)
+    counts = measures.cfr_counts(None, None, by=["week"], flags=flags.withColumn("week", week_start("created_at")))
     return counts.select(
         "week",
         F.col("total_deployments").alias("deployments"),
@@ -223,9 +250,9 @@ def cfr_trend(deployments: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
-def cfr_by_repository(deployments: DataFrame, incidents: DataFrame) -> DataFrame:
+def cfr_by_repository(deployments: DataFrame, incidents: DataFrame, flags: DataFrame | None = None) -> DataFrame:
     """CFR with counts and tier per repository, worst first."""
-    pct = measures.cfr_percent(deployments, incidents)
+    pct = measures.cfr_percent(deployments, incidents, flags=flags)
     return pct.select(
         "repository",
         F.col("total_deployments").alias("deployments"),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import correlate, reports
+from cadence.operators import correlate, measures, reports
 from cadence.sources.publish import mark_published, new_version, read_published
 from cadence.sources.tables import STORED_TABLES, write_table
 
@@ -56,20 +56,46 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[st
     return names + [CFR_VIEW, LEAD_TIME_VIEW]
 
 
-def report_datasets(tables: dict[str, DataFrame], period: tuple[str, str]) -> dict[str, DataFrame]:
+def shared_intermediates(tables: dict[str, DataFrame], folder: str | None = None) -> dict[str, DataFrame]:
+    """The correlation results several datasets share: CFR flags and lead-time pairs.
+
+    With ``folder`` they are computed once and written there (a lineage cut
+    that survives executor loss), and the datasets read the written copies.
+    """
+    d, p, i = tables["deployments"], tables["pull_requests"], tables["incidents"]
+    shared = {
+        "flags": measures.flagged(d.select("deployment_id", "repository", "created_at"), i),
+        "pairs": measures.lead_time_minutes(p, d),
+    }
+    if folder is None:
+        return shared
+    spark = d.sparkSession
+    out = {}
+    for name, df in shared.items():
+        path = os.path.join(folder, name)
+        df.write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
+
+
+def report_datasets(
+    tables: dict[str, DataFrame], period: tuple[str, str], shared: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """Every dataset behind the four dashboard pages, lazily."""
     d, p, i = tables["deployments"], tables["pull_requests"], tables["incidents"]
+    shared = shared or {}
+    flags, pairs = shared.get("flags"), shared.get("pairs")
     return {
-        "scorecard": reports.scorecard(d, p, i, period),
-        "weekly_scorecard": reports.weekly_scorecard(d, p, i),
+        "scorecard": reports.scorecard(d, p, i, period, flags=flags, pairs=pairs),
+        "weekly_scorecard": reports.weekly_scorecard(d, p, i, flags=flags, pairs=pairs),
         "deployment_trend": reports.deployment_trend(d),
         "deployment_breakdown": reports.deployment_breakdown(d),
         "deployment_success_rate": reports.deployment_success_rate(d),
-        "lead_time_trend": reports.lead_time_trend(p, d),
-        "lead_time_histogram": reports.lead_time_histogram(p, d),
-        "lead_time_by_repository": reports.lead_time_by_repository(p, d),
-        "cfr_trend": reports.cfr_trend(d, i),
-        "cfr_by_repository": reports.cfr_by_repository(d, i),
+        "lead_time_trend": reports.lead_time_trend(p, d, pairs=pairs),
+        "lead_time_histogram": reports.lead_time_histogram(p, d, pairs=pairs),
+        "lead_time_by_repository": reports.lead_time_by_repository(p, d, pairs=pairs),
+        "cfr_trend": reports.cfr_trend(d, i, flags=flags),
+        "cfr_by_repository": reports.cfr_by_repository(d, i, flags=flags),
         "cfr_by_product": reports.cfr_by_product(d, i),
         "incident_details": reports.incident_details(i, d),
         "mttr_trend": reports.mttr_trend(i),
@@ -89,8 +115,9 @@ def refresh_report_datasets(tables: dict[str, DataFrame], out_dir: str, period:
     joins, which Catalyst prunes to the columns each dataset needs.
     """
     spark = tables["deployments"].sparkSession
+    shared = shared_intermediates(tables, os.path.join(out_dir, "_shared"))
     rows = []
-    for name, df in report_datasets(tables, period).items():
+    for name, df in report_datasets(tables, period, shared).items():
         path = os.path.join(out_dir, name)
         df.write.mode("overwrite").parquet(path)
         rows.append((name, path))

@@ -50,3 +50,13 @@ def test_export_publishes_every_table(spark, tmp_path):
     assert v2 > v1
     again = read_published(spark, os.path.join(out, "incidents")).select(*cols("incidents"))
     assert compare.spark_rows(again) == compare.spark_rows(tables["incidents"])
+
+
+def test_refresh_with_shared_intermediates_matches_each_dataset(spark, tmp_path):
+    root = compare.data_root("odd")
+    tables = {n: read_table(spark, root, n) for n in ("deployments", "pull_requests", "incidents", "repositories")}
+    shared = publish.shared_intermediates(tables, str(tmp_path / "shared"))
+    with_shared = publish.report_datasets(tables, jobs.DEFAULT_PERIOD, shared)
+    alone = publish.report_datasets(tables, jobs.DEFAULT_PERIOD)
+    for name in with_shared:
+        assert compare.spark_rows(with_shared[name]) == compare.spark_rows(alone[name]), name
