@@ -471,10 +471,13 @@ def _stream_dirs(spark, purpose):
 
 def stream_ingest_deployments(spark, root):
     out, ckpt = _stream_dirs(spark, "stream-deployments")
-    return ingest.run_ingest(
+    table = ingest.run_ingest(
         spark, "deployments", table_path(root, "deployment_pages"), _t(spark, root, "deployments"), out, ckpt,
         teams=_t(spark, root, "team_responses"), repositories=_t(spark, root, "repositories"),
     )
+    # The refreshed rollup (stored counts plus every batch's new deployments)
+    # is available as ingest.current_daily_metrics(spark, out, base).
+    return table
 
 
 def stream_ingest_pull_requests(spark, root):
