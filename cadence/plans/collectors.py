@@ -53,6 +53,17 @@ def _since(as_of, hours: float) -> dt.datetime:
     return instant(as_of) - dt.timedelta(hours=hours)
 
 
+def _materialize(df: DataFrame, workdir: str | None, name: str) -> DataFrame:
+    """Write ``df`` once under ``workdir`` and read it back, so every output of a
+    run reads the parsed rows instead of parsing the pages again (and the
+    run's lineage is cut there). Without a workdir the plan stays lazy."""
+    if workdir is None:
+        return df
+    path = os.path.join(workdir, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def collect_deployments(
     pages: DataFrame,
     team_responses: DataFrame,
@@ -64,6 +75,7 @@ def collect_deployments(
     lookback_hours: float = 24,
     update_status: bool = False,
     whole_days: bool = False,
+    workdir: str | None = None,
 ) -> CollectorResult:
     """Deployment collector: insert unseen deployments (first observation wins).
 
@@ -74,7 +86,7 @@ def collect_deployments(
     """
     obs = normalize_deployments(pages, with_order=True)
     obs = obs.where(F.col("created_at") >= F.lit(_since(as_of, lookback_hours)))
-    obs = filter_environments(obs, environments)
+    obs = _materialize(filter_environments(obs, environments), workdir, "observations")
     table = merge.merge_deployments(deployments, obs, update_status=update_status)
     changes = merge.merge_deployments(deployments, obs, update_status=update_status, changes_only=True)
     teams = merge.repository_teams(team_responses)
@@ -98,10 +110,11 @@ def collect_pull_requests(
     as_of,
     base_branch: str = "main",
     lookback_hours: float = 48,
+    workdir: str | None = None,
 ) -> CollectorResult:
     """Lead-time collector: upsert merged PRs of the tracked branch, latest observation wins."""
     obs = normalize_pull_requests(pages, with_order=True)
-    obs = obs.where(F.col("merged_at") >= F.lit(_since(as_of, lookback_hours)))
+    obs = _materialize(obs.where(F.col("merged_at") >= F.lit(_since(as_of, lookback_hours))), workdir, "observations")
     kept = filter_merged_prs(obs, base_branch)
     table = merge.merge_pull_requests(pull_requests, kept)
     return CollectorResult(
@@ -120,10 +133,12 @@ def collect_incidents(
     deployments: DataFrame,
     as_of,
     lookback_hours: float = 24,
+    workdir: str | None = None,
 ) -> CollectorResult:
     """Incident collector: upsert production incidents; closes and reopenings are applied."""
     obs = incident_rows(pages, with_order=True)
     obs = obs.where((F.col("created_at") >= F.lit(_since(as_of, lookback_hours))) & is_incident_labelled("labels"))
+    obs = _materialize(obs, workdir, "observations")
     table = merge.merge_incidents(incidents, obs)
     return CollectorResult(
         table=table,

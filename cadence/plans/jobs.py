@@ -411,6 +411,7 @@ def repository_teams(spark, root):
 
 
 def collect_deployments(spark, root, as_of=DEFAULT_AS_OF, environments=""):
+    out = scratch_path(spark, "collect-deployments")
     result = collectors.collect_deployments(
         _t(spark, root, "deployment_pages"),
         _t(spark, root, "team_responses"),
@@ -419,24 +420,28 @@ def collect_deployments(spark, root, as_of=DEFAULT_AS_OF, environments=""):
         _t(spark, root, "deployment_metrics_daily"),
         as_of,
         environments=environments,
+        workdir=out,
     )
-    collectors.write_result(result, scratch_path(spark, "collect-deployments"), "deployments")
+    collectors.write_result(result, out, "deployments")
     return result.table
 
 
 def collect_pull_requests(spark, root, as_of=DEFAULT_AS_OF, base_branch="main"):
+    out = scratch_path(spark, "collect-pull-requests")
     result = collectors.collect_pull_requests(
-        _t(spark, root, "pull_request_pages"), _t(spark, root, "pull_requests"), _t(spark, root, "deployments"), as_of, base_branch
+        _t(spark, root, "pull_request_pages"), _t(spark, root, "pull_requests"), _t(spark, root, "deployments"), as_of, base_branch,
+        workdir=out,
     )
-    collectors.write_result(result, scratch_path(spark, "collect-pull-requests"), "pull_requests")
+    collectors.write_result(result, out, "pull_requests")
     return result.table
 
 
 def collect_incidents(spark, root, as_of=DEFAULT_AS_OF):
+    out = scratch_path(spark, "collect-incidents")
     result = collectors.collect_incidents(
-        _t(spark, root, "issue_pages"), _t(spark, root, "incidents"), _t(spark, root, "deployments"), as_of
+        _t(spark, root, "issue_pages"), _t(spark, root, "incidents"), _t(spark, root, "deployments"), as_of, workdir=out
     )
-    collectors.write_result(result, scratch_path(spark, "collect-incidents"), "incidents")
+    collectors.write_result(result, out, "incidents")
     return result.table
 
 
