@@ -369,3 +369,75 @@ def incident_timeline(incidents: DataFrame) -> DataFrame:
     return filled.join(days, "date", "left_semi").select(
         "date", F.col("opened").cast("long"), F.col("closed").cast("long"), F.col("open_at_end").cast("long")
     )
+
+
+# --------------------------------------------------------------------------
+# Ownership
+# --------------------------------------------------------------------------
+
+
+def repository_owners(repositories: DataFrame) -> DataFrame:
+    """(repository, team) pairs from the registry; a team text listing several
+    teams (joined with ``', '``) gives one row per team, and a repository
+    without a team gives a NULL team."""
+    return repositories.select(
+        F.col("name").alias("repository"),
+        F.explode_outer(F.split(F.col("team"), ", ")).alias("team"),
+    ).distinct()
+
+
+def team_scorecard(
+    deployments: DataFrame,
+    pull_requests: DataFrame,
+    incidents: DataFrame,
+    repositories: DataFrame,
+    flags: DataFrame | None = None,
+    pairs: DataFrame | None = None,
+) -> DataFrame:
+    """The four metrics and their tiers per owning team.
+
+    Records are attributed to every team owning their repository (the PR's
+    repository for lead time); records of repositories without a registered
+    team fall in the NULL team. The ownership table has one row per
+    (repository, team), so each fact row fans out only to its repository's
+    few teams, and every metric is aggregated per team before the joins.
+    """
+    owners = repository_owners(repositories)
+    if flags is None:
+        flags = measures.flagged(deployments.select("deployment_id", "repository", "created_at"), incidents)
+    if pairs is None:
+        pairs = lead_time_pairs(pull_requests, deployments)
+
+    def owned(df: DataFrame) -> DataFrame:
+        return df.join(owners, "repository", "left")
+
+    dep = owned(flags).groupBy("team").agg(
+        F.countDistinct("deployment_id").alias("deployments"),
+        F.countDistinct(utc_date("created_at")).alias("_days"),
+        F.countDistinct(F.when(F.col("has_incident") == 1, F.col("deployment_id"))).alias("_hit"),
+    )
+    lead = owned(pairs).groupBy("team").agg(_median_hours("lead_time_minutes").alias("median_lead_time_hours"))
+    mttr = owned(restore_minutes(incidents)).groupBy("team").agg(_median_hours("restore_minutes").alias("median_mttr_hours"))
+    teams = (
+        dep.select("team")
+        .union(lead.select("team"))
+        .union(mttr.select("team"))
+        .distinct()
+    )
+    joined = teams
+    for n, part in enumerate((dep, lead, mttr)):
+        key = f"_team{n}"
+        part = part.withColumnRenamed("team", key)
+        joined = joined.join(part, joined["team"].eqNullSafe(part[key]), "left").drop(key)
+    cfr = F.try_divide(F.col("_hit").cast("double") * 100.0, F.col("deployments").cast("double"))
+    return joined.select(
+        "team",
+        F.coalesce("deployments", F.lit(0)).cast("long").alias("deployments"),
+        F.try_divide(F.col("deployments").cast("double"), F.col("_days").cast("double")).alias("daily_rate"),
+        "median_lead_time_hours",
+        tiers.lead_time_tier("median_lead_time_hours").alias("lead_time_tier"),
+        cfr.alias("cfr_percent"),
+        tiers.cfr_tier(cfr).alias("cfr_tier"),
+        "median_mttr_hours",
+        tiers.mttr_tier("median_mttr_hours").alias("mttr_tier"),
+    )

@@ -278,6 +278,10 @@ def incident_timeline(spark, root):
     return reports.incident_timeline(_t(spark, root, "incidents"))
 
 
+def team_scorecard(spark, root):
+    return reports.team_scorecard(*_facts(spark, root), _t(spark, root, "repositories"))
+
+
 # --------------------------------------------------------------------------
 # Filters and slicers
 # --------------------------------------------------------------------------

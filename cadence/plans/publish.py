@@ -101,9 +101,7 @@ def report_datasets(
         "mttr_trend": reports.mttr_trend(i),
         "mttr_by_repository": reports.mttr_by_repository(i),
         "incident_timeline": reports.incident_timeline(i),
-        "deployments_by_team": correlate.enrich_with_repository(d, tables["repositories"])
-        .groupBy("team")
-        .agg(F.count(F.lit(1)).alias("deployments")),
+        "team_scorecard": reports.team_scorecard(d, p, i, tables["repositories"], flags=flags, pairs=pairs),
     }
 
 
