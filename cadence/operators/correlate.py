@@ -166,11 +166,15 @@ def flag_deployments(
 # --------------------------------------------------------------------------
 
 
-def lead_time_pairs(pull_requests: DataFrame, deployments: DataFrame, how: str = "inner") -> DataFrame:
+def lead_time_pairs(
+    pull_requests: DataFrame, deployments: DataFrame, how: str = "inner", first_only: bool = False
+) -> DataFrame:
     """PR columns plus the matching deployment's id, environment, time and status.
 
     Adds ``lead_time_minutes`` (from first commit, else PR creation, to the
     deployment, counting minute boundaries) and ``lead_time_from_pr_minutes``.
+    Every deployment of the merge commit pairs with the PR (redeploys count);
+    ``first_only`` keeps only the earliest deployment per PR.
     """
     d = deployments.select(
         F.col("deployment_id"),
@@ -181,6 +185,10 @@ def lead_time_pairs(pull_requests: DataFrame, deployments: DataFrame, how: str =
     )
     p = pull_requests
     joined = p.join(d, p["merge_commit_sha"] == d["commit_sha"], how).drop("commit_sha")
+    if first_only:
+        # Per-PR groups hold only that commit's few deployments.
+        earliest = Window.partitionBy("repository", "pr_number").orderBy(F.col("deployed_at").asc_nulls_last(), "deployment_id")
+        joined = joined.withColumn("_n", F.row_number().over(earliest)).where(F.col("_n") == 1).drop("_n")
     start = F.coalesce(F.col("first_commit_date"), F.col("created_at"))
     return joined.withColumn("lead_time_minutes", minutes_between(start, "deployed_at")).withColumn(
         "lead_time_from_pr_minutes", minutes_between("created_at", "deployed_at")

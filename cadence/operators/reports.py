@@ -23,12 +23,14 @@ from cadence.operators.summaries import FAILED_STATUSES, SUCCESS_STATUSES, resto
 
 
 def _with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
+    """Attach the columns of a one-row global aggregate to every row of ``df``.
 
-    ``scalar`` is a global aggregate, so it has exactly one row and is
-    broadcast; the join is on a constant key.
+    Each column becomes a scalar subquery: Spark evaluates the aggregate once
+    and inlines the value, with no join.
     """
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(scalar.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    for name in scalar.columns:
+        df = df.withColumn(name, scalar.select(name).scalar())
+    return df
 
 
 def _calendar(bounds: DataFrame, lo: str, hi: str, step_days: int, name: str) -> DataFrame:
@@ -130,11 +132,24 @@ def weekly_scorecard(
 # --------------------------------------------------------------------------
 
 
-def deployment_trend(deployments: DataFrame) -> DataFrame:
-    """Deployments per UTC day, every day from the first to the last, empty days 0."""
-    daily = deployments.groupBy(utc_date("created_at").alias("date")).agg(F.count(F.lit(1)).alias("deployments"))
-    days = _calendar(daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi")), "lo", "hi", 1, "date")
-    return days.join(daily, "date", "left").select("date", F.coalesce("deployments", F.lit(0)).cast("long").alias("deployments"))
+def _period(ts: str, grain: str) -> Column:
+    if grain == "day":
+        return utc_date(ts)
+    if grain == "week":
+        return week_start(ts)
+    raise ValueError("grain must be 'day' or 'week'")
+
+
+def deployment_trend(deployments: DataFrame, grain: str = "day") -> DataFrame:
+    """Deployments per UTC day (or Monday week), every period from the first to the last, empty ones 0.
+
+    The period column is ``date`` for days and ``week`` for weeks.
+    """
+    name = "date" if grain == "day" else "week"
+    counts = deployments.groupBy(_period("created_at", grain).alias(name)).agg(F.count(F.lit(1)).alias("deployments"))
+    step = 1 if grain == "day" else 7
+    periods = _calendar(counts.agg(F.min(name).alias("lo"), F.max(name).alias("hi")), "lo", "hi", step, name)
+    return periods.join(counts, name, "left").select(name, F.coalesce("deployments", F.lit(0)).cast("long").alias("deployments"))
 
 
 def deployment_breakdown(deployments: DataFrame) -> DataFrame:
@@ -237,13 +252,14 @@ def lead_time_by_repository(pull_requests: DataFrame, deployments: DataFrame, pa
 # --------------------------------------------------------------------------
 
 
-def cfr_trend(deployments: DataFrame, incidents: DataFrame, flags: DataFrame | None = None) -> DataFrame:
-    """Weekly CFR from summed counts (never an average of daily rates)."""
+def cfr_trend(deployments: DataFrame, incidents: DataFrame, flags: DataFrame | None = None, grain: str = "week") -> DataFrame:
+    """CFR per week (or day) from summed counts (never an average of daily rates)."""
+    name = "date" if grain == "day" else "week"
     if flags is None:
         flags = measures.flagged(deployments.select("deployment_id", "repository", "created_at"), incidents)
-    counts = measures.cfr_counts(None, None, by=["week"], flags=flags.withColumn("week", week_start("created_at")))
+    counts = measures.cfr_counts(None, None, by=[name], flags=flags.withColumn(name, _period("created_at", grain)))
     return counts.select(
-        "week",
+        name,
         F.col("total_deployments").alias("deployments"),
         "deployments_with_incidents",
         (F.col("deployments_with_incidents").cast("double") * 100.0 / F.col("total_deployments")).alias("cfr_percent"),
@@ -308,9 +324,10 @@ def incident_details(incidents: DataFrame, deployments: DataFrame) -> DataFrame:
     )
 
 
-def mttr_trend(incidents: DataFrame) -> DataFrame:
-    """Weekly median and mean restore time, incidents dated by creation."""
-    return restore_minutes(incidents).groupBy(week_start("created_at").alias("week")).agg(
+def mttr_trend(incidents: DataFrame, grain: str = "week") -> DataFrame:
+    """Median and mean restore time per week (or day), incidents dated by creation."""
+    name = "date" if grain == "day" else "week"
+    return restore_minutes(incidents).groupBy(_period("created_at", grain).alias(name)).agg(
         F.count(F.lit(1)).alias("closed_incidents"),
         _median_hours("restore_minutes").alias("median_mttr_hours"),
         (F.avg("restore_minutes") / 60.0).alias("mean_mttr_hours"),

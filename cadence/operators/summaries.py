@@ -51,17 +51,20 @@ def daily_deployment_metrics(deployments: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("total_deployments"), *_outcome_counts())
 
 
-def deployment_summary(deployments: DataFrame) -> DataFrame:
+def deployment_summary(
+    deployments: DataFrame, successful: tuple[str, ...] = ("SUCCESS",), failed: tuple[str, ...] = ("FAILURE",)
+) -> DataFrame:
     """The deployment collector's summary as (dimension, value, count) rows.
 
     Successful counts upper-cased ``SUCCESS`` and failed upper-cased
-    ``FAILURE`` only; trailing spaces are not removed here.
+    ``FAILURE`` only (the rollup's failed set also has ``ERROR``; pass
+    ``failed=FAILED_STATUSES`` for that); trailing spaces are not removed here.
     """
     upper = F.upper(F.col("status"))
     totals = deployments.agg(
         F.count(F.lit(1)).alias("n"),
-        _count_if(upper == "SUCCESS").alias("s"),
-        _count_if(upper == "FAILURE").alias("f"),
+        _count_if(upper.isin(list(successful))).alias("s"),
+        _count_if(upper.isin(list(failed))).alias("f"),
     )
     total_rows = totals.select(
         F.explode(

@@ -92,3 +92,13 @@ def write_partitions(df: DataFrame, path: str, name: str, files_per_partition: i
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def write_to_database(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, mode: str = "overwrite") -> None:
+    """Hand a table to a reporting database through Spark's JDBC writer.
+
+    ``properties`` carries the driver class and credentials; the write is
+    parallel (one connection per partition), so size ``numPartitions`` /
+    ``batchsize`` in ``properties`` for the database.
+    """
+    df.write.jdbc(url, table, mode=mode, properties=properties or {})

@@ -166,3 +166,27 @@ def test_flag_independent_of_bucket_width(facts, bucket_hours):
     d, _, i = facts
     flags = {r.deployment_id: r.has_incident for r in correlate.flag_deployments(d, i, bucket_hours=bucket_hours).collect()}
     assert flags == {"D1": 1, "D2": 0, "D3": 1, "D4": 0, "D5": 0, "D6": 0}
+
+
+def test_first_deployment_only(facts):
+    d, p, _ = facts
+    rows = correlate.lead_time_pairs(p, d, first_only=True).select("pr_number", "deployment_id", "lead_time_minutes").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, "D2", 1380), (2, "D3", 60)]
+
+
+def test_summary_failed_set_is_a_parameter(facts):
+    d, _, _ = facts
+    rows = {(r.dimension, r.value): r["count"] for r in summaries.deployment_summary(d, failed=summaries.FAILED_STATUSES).collect()}
+    assert rows[("failed", None)] == 1
+
+
+def test_weekly_grain(facts):
+    from cadence.operators import reports
+
+    d, _, i = facts
+    assert [tuple(r) for r in reports.deployment_trend(d, grain="week").collect()] == [(dt.date(2024, 3, 4), 6)]
+    assert [r.date for r in reports.deployment_trend(d).orderBy("date").collect()] == [
+        dt.date(2024, 3, 8), dt.date(2024, 3, 9), dt.date(2024, 3, 10)
+    ]
+    daily = {r.date: r.deployments_with_incidents for r in reports.cfr_trend(d, i, grain="day").collect()}
+    assert daily == {dt.date(2024, 3, 8): 1, dt.date(2024, 3, 9): 1, dt.date(2024, 3, 10): 0}
