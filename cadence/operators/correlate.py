@@ -16,9 +16,10 @@ buckets whose deployments it can follow, so the equi-join key
 pair is found exactly once. Adaptive execution then splits any key that is
 still oversized.
 
-For the per-deployment flag ("was it followed by an incident?") no pairs are
-needed at all: :func:`flag_deployments` sweeps each ``(repository, bucket)``
-in time order and finds the next incident at or after every deployment.
+For the per-deployment flag ("was it followed by an incident?") and the
+per-incident count ("how many deployments preceded it?") no pairs are built
+at all: :mod:`cadence.operators.sweep` sweeps each ``(repository, hour)`` in
+time order. Pairs are built only where the pairs are the result.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from cadence.functions.numeric import hours_from_minutes
 from cadence.functions.timeutil import INTERVAL_MICROS, epoch_bucket, hours_between, minutes_between, plus_micros
 from cadence.functions.text import is_production, status_is
+from cadence.operators import sweep
 
 #: The incident attribution window: 24 hours after a deployment, both ends inclusive.
 DEFAULT_WINDOW_HOURS = 24
@@ -102,63 +104,67 @@ def flag_deployments(
 ) -> DataFrame:
     """Add ``flag`` (1/0): some incident of the same repository lies in the deployment's window.
 
-    One output row per input deployment, no fan-out, no pairs. Works in three
-    parts over ``(repository, hour bucket)`` keys:
+    One output row per input deployment, no fan-out and no pairs: a sorted
+    sweep inside each ``(repository, hour)`` finds the next incident at or
+    after every deployment, and the first incident of each later hour in
+    reach comes from a pre-aggregated table (:func:`cadence.operators.sweep.flag_following`).
+    """
+    return sweep.flag_following(
+        deployments,
+        incidents,
+        ["repository"],
+        "created_at",
+        "created_at",
+        _window_micros(window_hours),
+        _window_micros(bucket_hours),
+        name=flag,
+    )
 
-    1. a sweep inside each bucket, newest first with incidents before
-       deployments on ties, gives the next incident at or after every
-       deployment in the same bucket;
-    2. the earliest incident of each later bucket in reach (``k`` buckets)
-       is pre-aggregated into one row per key;
-    3. the deployment is flagged when the earlier of the two is within the window.
 
-    The bucket width bounds how many rows one sweep key holds, so a single
-    busy repository is spread over many tasks.
-    """
-    window = _window_micros(window_hours)
-    width = _window_micros(bucket_hours)
-    k = _copies(window, width)
+def count_preceding_deployments(
+    incidents: DataFrame,
+    deployments: DataFrame,
+    window_hours: float = DEFAULT_WINDOW_HOURS,
+    bucket_hours: float = 1.0,
+    name: str = "deployments_in_window",
+) -> DataFrame:
+    """Add ``name``: deployments of the incident's repository created in the 24 h up to it.
 
-    d_cols = deployments.columns
-    d = deployments.select(
-        *d_cols,
-        epoch_bucket("created_at", width).alias(_B),
-        F.col("created_at").alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("timestamp").alias("_inc"),
-    )
-    inc = incidents.select(
-        F.col("repository").alias("_repo"),
-        F.col("created_at").alias("_t"),
-        epoch_bucket("created_at", width).alias(_B),
-    ).where(F.col("_t").isNotNull())
-
-    pad = [
-        (F.col("_repo") if c == "repository" else F.lit(None).cast(deployments.schema[c].dataType)).alias(c)
-        for c in d_cols
-    ]
-    i_rows = inc.select(*pad, _B, "_t", F.lit(0).alias("_kind"), F.col("_t").alias("_inc"))
-
-    sweep = Window.partitionBy("repository", _B).orderBy(F.col("_t").desc(), F.col("_kind").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    swept = (
-        d.unionByName(i_rows)
-        .withColumn("_next_same", F.min("_inc").over(sweep))
-        .where(F.col("_kind") == 1)
+    Counted by a sweep, without pairing incidents with deployments.
+    """
+    return sweep.count_following(
+        incidents,
+        deployments,
+        ["repository"],
+        ["repository", "issue_number"],
+        "created_at",
+        "created_at",
+        _window_micros(window_hours),
+        _window_micros(bucket_hours),
+        backward=True,
+        name=name,
     )
 
-    later = (
-        inc.groupBy("_repo", _B)
-        .agg(F.min("_t").alias("_first"))
-        .select("_repo", F.explode(F.sequence(F.col(_B) - F.lit(k), F.col(_B) - F.lit(1))).alias(_B), "_first")
-        .groupBy(F.col("_repo").alias("repository"), _B)
-        .agg(F.min("_first").alias("_next_later"))
+
+def flag_incidents(
+    incidents: DataFrame,
+    deployments: DataFrame,
+    window_hours: float = DEFAULT_WINDOW_HOURS,
+    bucket_hours: float = 1.0,
+    flag: str = "has_deployment",
+) -> DataFrame:
+    """Add ``flag`` (1/0): some deployment of the incident's repository lies in the 24 h up to it."""
+    return sweep.flag_following(
+        incidents,
+        deployments,
+        ["repository"],
+        "created_at",
+        "created_at",
+        _window_micros(window_hours),
+        _window_micros(bucket_hours),
+        backward=True,
+        name=flag,
     )
-    joined = swept.join(later, ["repository", _B], "left")
-    nxt = F.least(F.col("_next_same"), F.col("_next_later"))
-    limit = plus_micros("_t", window)
-    return joined.select(*d_cols, F.when(nxt <= limit, 1).otherwise(0).cast("int").alias(flag))
 
 
 # --------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from cadence.functions import tiers
 from cadence.functions.text import fold, fold_ws, status_in, status_is
 from cadence.functions.timeutil import minutes_between, utc_date, week_start
 from cadence.operators import measures
-from cadence.operators.correlate import lead_time_pairs, window_pairs
+from cadence.operators.correlate import count_preceding_deployments, lead_time_pairs, window_pairs
 from cadence.operators.summaries import FAILED_STATUSES, SUCCESS_STATUSES, restore_minutes
 
 
@@ -309,15 +309,10 @@ def cfr_by_product(deployments: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def incident_details(incidents: DataFrame, deployments: DataFrame) -> DataFrame:
     """One row per incident with restore minutes and the deployments in the 24 h before it."""
-    d = deployments.select("deployment_id", "repository", "created_at")
-    keys = incidents.select("repository", "issue_number", "created_at")
-    counts = (
-        window_pairs(d, keys, how="inner")
-        .groupBy(F.col("i_repository").alias("repository"), F.col("i_issue_number").alias("issue_number"))
-        .agg(F.count(F.lit(1)).alias("deployments_in_window"))
-    )
+    d = deployments.select("repository", "created_at")
+    counted = count_preceding_deployments(incidents, d)
     closed = status_is("state", "closed") & F.col("closed_at").isNotNull()
-    return incidents.join(counts, ["repository", "issue_number"], "left").select(
+    return counted.select(
         "repository", "issue_number", "title", "product", "state", "created_at", "closed_at",
         F.when(closed, minutes_between("created_at", "closed_at")).cast("long").alias("restore_minutes"),
         F.coalesce("deployments_in_window", F.lit(0)).cast("long").alias("deployments_in_window"),

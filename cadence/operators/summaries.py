@@ -253,17 +253,21 @@ def recent_pr_correlation(pull_requests: DataFrame, deployments: DataFrame, as_o
 
 
 def recent_incident_correlation(deployments: DataFrame, incidents: DataFrame, as_of, hours: float = 24) -> DataFrame:
-    """For deployments of the last day: how many, and distinct incidents in their windows."""
-    from cadence.operators.correlate import window_pairs
+    """For deployments of the last day: how many, and distinct incidents in their windows.
+
+    Incidents are flagged by a backward sweep against the recent deployments
+    (no deployment-incident pairs are built).
+    """
+    from cadence.operators.correlate import flag_incidents
 
     d = deployments.where(F.col("created_at") >= F.lit(_since(as_of, hours))).select(
         "deployment_id", "repository", "created_at"
     )
     i = incidents.select("repository", "issue_number", "created_at")
-    pairs = window_pairs(d, i, how="left")
-    return pairs.agg(
-        F.countDistinct("deployment_id").alias("deployment_count"),
-        F.countDistinct("i_repository", "i_issue_number").alias("incident_count"),
+    hit = flag_incidents(i, d).where(F.col("has_deployment") == 1)
+    counts = hit.agg(F.countDistinct("repository", "issue_number").alias("incident_count"))
+    return d.agg(F.countDistinct("deployment_id").alias("deployment_count")).select(
+        "deployment_count", counts.select("incident_count").scalar().alias("incident_count")
     )
 
 
