@@ -282,19 +282,25 @@ def cfr_by_product(deployments: DataFrame, incidents: DataFrame) -> DataFrame:
     """Share of all deployments hit by each product's incidents.
 
     A product slicer filters incidents only, so the denominator is every
-    deployment of every repository.
+    deployment of every repository. Each deployment is considered once per
+    product seen among its repository's incidents (a handful), and flagged by
+    the sweep keyed on (repository, product); no deployment-incident pairs
+    are built. NULL product is its own group.
     """
-    inc = incidents.select("repository", "issue_number", "created_at", fold_ws("product").alias("product"))
-    per_product = inc.groupBy("product").agg(F.count(F.lit(1)).alias("incidents"))
-    d = deployments.select("deployment_id", "repository", "created_at")
-    hits = (
-        window_pairs(d, inc, how="inner")
-        .groupBy(F.col("i_product").alias("product"))
-        .agg(F.countDistinct("deployment_id").alias("deployments_hit"))
-    )
+    from cadence.operators.sweep import flag_following
+
+    inc = incidents.select(
+        "repository", "created_at", fold_ws("product").alias("product")
+    ).withColumns({"_pnull": F.col("product").isNull(), "_pval": F.coalesce(F.col("product"), F.lit(""))})
+    per_product = inc.groupBy("_pnull", "_pval").agg(F.first("product").alias("product"), F.count(F.lit(1)).alias("incidents"))
+    repo_products = inc.select("repository", "_pnull", "_pval").distinct()
+    d = deployments.select("deployment_id", "repository", "created_at").join(repo_products, "repository")
+    keys = ["repository", "_pnull", "_pval"]
+    flags = flag_following(d, inc, keys, "created_at", "created_at", 24 * 3_600_000_000, 3_600_000_000, name="_hit")
+    hits = flags.groupBy("_pnull", "_pval").agg(F.sum("_hit").cast("long").alias("deployments_hit"))
     total = deployments.agg(F.count(F.lit(1)).alias("_total"))
-    joined = per_product.join(hits, per_product["product"].eqNullSafe(hits["product"]), "left").select(
-        per_product["product"], "incidents", F.coalesce("deployments_hit", F.lit(0)).cast("long").alias("deployments_hit")
+    joined = per_product.join(hits, ["_pnull", "_pval"], "left").select(
+        "product", "incidents", F.coalesce("deployments_hit", F.lit(0)).cast("long").alias("deployments_hit")
     )
     return _with_scalar(joined, total).select(
         "product", "incidents", "deployments_hit",
