@@ -224,3 +224,35 @@ def test_constraint_violations_flag_missing_commits(spark, root):
     missing = {o["deployment_id"] for o in ref.deployment_obs(root) if o["commit_sha"] is None}
     flagged = {r.record_key for r in df.where("kind = 'deployments' AND column = 'commit_sha' AND rule = 'not_null'").collect()}
     assert flagged == missing
+
+
+RULES = {
+    "deployments": ([("deployment_id", 255, True), ("repository", 255, True), ("environment", 50, True), ("commit_sha", 40, True),
+                     ("created_at", None, True), ("creator", 255, False), ("status", 50, False)], lambda o: o["deployment_id"]),
+    "pull_requests": ([("pr_number", None, True), ("repository", 255, True), ("title", 500, False), ("author", 255, False),
+                       ("created_at", None, True), ("merged_at", None, True), ("merge_commit_sha", 40, True), ("base_branch", 255, True)],
+                      lambda o: None if o["repository"] is None or o["pr_number"] is None else f"{o['repository']}#{o['pr_number']}"),
+    "incidents": ([("issue_number", None, True), ("repository", 255, True), ("title", 500, False), ("created_at", None, True),
+                   ("state", 50, True), ("product", 255, False), ("creator", 255, False), ("url", 500, False)],
+                  lambda o: None if o["repository"] is None or o["issue_number"] is None else f"{o['repository']}#{o['issue_number']}"),
+}
+
+
+def test_constraint_violations_brute_force(spark, root):
+    rows = set()
+    sources = {
+        "deployments": list(ref.deployment_obs(root)),
+        "pull_requests": [o for o in ref.pr_obs(root) if o["base_branch"] == "main"],
+        "incidents": list(ref.incident_obs(root)),
+    }
+    for kind, records in sources.items():
+        rules, key = RULES[kind]
+        for o in records:
+            for column, max_len, not_null in rules:
+                v = o[column]
+                if not_null and v is None:
+                    rows.add((kind, o["page_id"], key(o), column, "not_null"))
+                if max_len is not None and isinstance(v, str) and len(v) > max_len:
+                    rows.add((kind, o["page_id"], key(o), column, "too_long"))
+    got = {tuple(r) for r in jobs.constraint_violations(spark, root).collect()}
+    assert got == rows
