@@ -282,21 +282,29 @@ def cfr_by_product(deployments: DataFrame, incidents: DataFrame) -> DataFrame:
     """Share of all deployments hit by each product's incidents.
 
     A product slicer filters incidents only, so the denominator is every
-    deployment of every repository. Each deployment is considered once per
-    product seen among its repository's incidents (a handful), and flagged by
-    the sweep keyed on (repository, product); no deployment-incident pairs
-    are built. NULL product is its own group.
+    deployment of every repository. A deployment is considered once for each
+    product that has an incident within reach of its hour (at most the
+    number of products, and at most the number of nearby incidents), and
+    flagged by the sweep keyed on (repository, product); no
+    deployment-incident pairs are built. NULL product is its own group.
     """
+    from cadence.functions.timeutil import INTERVAL_MICROS, epoch_bucket
     from cadence.operators.sweep import flag_following
 
+    hour, window = INTERVAL_MICROS["hour"], 24 * INTERVAL_MICROS["hour"]
     inc = incidents.select(
         "repository", "created_at", fold_ws("product").alias("product")
     ).withColumns({"_pnull": F.col("product").isNull(), "_pval": F.coalesce(F.col("product"), F.lit(""))})
     per_product = inc.groupBy("_pnull", "_pval").agg(F.first("product").alias("product"), F.count(F.lit(1)).alias("incidents"))
-    repo_products = inc.select("repository", "_pnull", "_pval").distinct()
-    d = deployments.select("deployment_id", "repository", "created_at").join(repo_products, "repository")
+    # Products with an incident that a deployment of hour b can reach (hours b..b+24).
+    ib = epoch_bucket("created_at", hour)
+    reach = inc.select(
+        "repository", "_pnull", "_pval", F.explode(F.sequence(ib - F.lit(window // hour), ib)).alias("_h")
+    ).distinct()
+    d = deployments.select("deployment_id", "repository", "created_at", epoch_bucket("created_at", hour).alias("_h"))
+    d = d.join(reach, ["repository", "_h"]).drop("_h")
     keys = ["repository", "_pnull", "_pval"]
-    flags = flag_following(d, inc, keys, "created_at", "created_at", 24 * 3_600_000_000, 3_600_000_000, name="_hit")
+    flags = flag_following(d, inc, keys, "created_at", "created_at", window, hour, name="_hit")
     hits = flags.groupBy("_pnull", "_pval").agg(F.sum("_hit").cast("long").alias("deployments_hit"))
     total = deployments.agg(F.count(F.lit(1)).alias("_total"))
     joined = per_product.join(hits, ["_pnull", "_pval"], "left").select(

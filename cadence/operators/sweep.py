@@ -107,41 +107,45 @@ def count_following(
     """Add ``name``: how many ``right`` rows with equal keys have their time in
     ``[t, t + W]`` (or ``[t - W, t]``). ``left_id`` must identify ``left`` rows.
 
-    count = (events at or after t in t's bucket)
-          + (events of the k later buckets)
-          - (events after t + W in the last of them).
+    With N(x) the number of events at or before x, the count is
+    ``N(t + W) - N(t - 0)``, and N at a marker is (events of the earlier
+    buckets) + (events of the marker's own bucket up to it). The second term
+    comes from a sweep inside ``(key, bucket)``; the first from running sums
+    over the per-bucket counts, evaluated only at the buckets the markers
+    need. The running sums run per key over aggregated bucket rows, whose
+    number is bounded by the time span, not by the number of events.
     """
-    if window_micros % bucket_micros:
-        raise ValueError("the window must be a multiple of the bucket width")
-    k = window_micros // bucket_micros
     ev = _events(right, keys, right_time, backward, bucket_micros)
-    ids = [F.col(c) for c in left_id]
-    base = left.select(*keys, *[c for c in left_id if c not in keys], _time(left_time, backward).alias(_U))
     id_cols = list(dict.fromkeys([*keys, *left_id]))
-    starts = base.select(*id_cols, F.col(_U), _bucket(F.col(_U), bucket_micros).alias(_B), F.lit(1).alias(_K))
-    # The end marker sits at t + W in bucket b + k and counts the events after it.
-    ends = base.select(
-        *id_cols,
-        (F.col(_U) + F.lit(window_micros)).alias(_U),
-        (_bucket(F.col(_U), bucket_micros) + F.lit(k)).alias(_B),
-        F.lit(-1).alias(_K),
-    )
+    base = left.select(*id_cols, _time(left_time, backward).alias(_U)).where(F.col(_U).isNotNull())
+    # kind 1: the end marker at t + W (events at t + W count: events first on ties);
+    # kind -1: the start marker at t (events at t count: marker first on ties).
+    markers = base.select(*id_cols, (F.col(_U) + F.lit(window_micros)).alias(_U), F.lit(1).alias(_K)).unionByName(
+        base.select(*id_cols, F.col(_U), F.lit(-1).alias(_K))
+    ).withColumn(_B, _bucket(F.col(_U), bucket_micros))
     pad = [(F.col(c) if c in keys else F.lit(None).cast(left.schema[c].dataType)).alias(c) for c in id_cols]
-    r_rows = ev.select(*pad, F.col(_U), F.col(_B), F.lit(0).alias(_K))
-    # Newest first. Events precede a start on ties (t itself counts) and
-    # follow an end marker on ties (t + W itself counts).
-    order = Window.partitionBy(*keys, _B).orderBy(F.col(_U).desc(), F.col(_K).asc()).rowsBetween(
+    r_rows = ev.select(*pad, F.col(_U), F.lit(0).alias(_K), F.col(_B))
+    in_bucket = Window.partitionBy(*keys, _B).orderBy(F.col(_U).asc(), F.col(_K).asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     swept = (
-        starts.unionByName(ends)
-        .unionByName(r_rows)
-        .withColumn("_seen", F.sum(F.when(F.col(_K) == 0, 1).otherwise(0)).over(order))
+        markers.unionByName(r_rows)
+        .withColumn("_own", F.sum(F.when(F.col(_K) == 0, 1).otherwise(0)).over(in_bucket))
         .where(F.col(_K) != 0)
     )
-    spread, _ = _later_buckets(ev, keys, k, F.count)
-    later = spread.groupBy(*keys, _B).agg(F.sum("_v").alias("_later"))
-    with_later = swept.join(later, [*keys, _B], "left")
-    part = F.when(F.col(_K) == 1, F.col("_seen") + F.coalesce(F.col("_later"), F.lit(0))).otherwise(-F.col("_seen"))
-    counts = with_later.groupBy(*id_cols).agg(F.sum(part).cast("long").alias(name))
+    # Events of all earlier buckets, evaluated at the buckets markers fall in.
+    per_bucket = ev.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_c"))
+    needed = markers.select(*keys, _B).distinct().withColumn("_c", F.lit(None).cast("long"))
+    running = Window.partitionBy(*keys).orderBy(F.col(_B).asc(), F.col("_c").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    before = (
+        per_bucket.unionByName(needed)
+        .withColumn("_earlier", F.coalesce(F.sum("_c").over(running), F.lit(0)))
+        .where(F.col("_c").isNull())
+        .select(*keys, _B, "_earlier")
+    )
+    at = swept.join(before, [*keys, _B], "left")
+    n_at = F.coalesce(F.col("_earlier"), F.lit(0)) + F.col("_own")
+    counts = at.groupBy(*id_cols).agg(F.sum(F.col(_K) * n_at).cast("long").alias(name))
     return left.join(counts, id_cols, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
