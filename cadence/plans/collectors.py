@@ -150,7 +150,7 @@ def collect_incidents(
     )
 
 
-def write_result(result: CollectorResult, out_dir: str, table_name: str) -> dict[str, str]:
+def write_result(result: CollectorResult, out_dir: str, table_name: str, max_workers: int = 4) -> dict[str, str]:
     """Persist a run's outputs under ``out_dir``; returns the paths written.
 
     The stored table itself is not rewritten: only ``changes`` are written
@@ -158,20 +158,19 @@ def write_result(result: CollectorResult, out_dir: str, table_name: str) -> dict
     outputs are small aggregates or row lists and are written as plain
     Parquet; the repository registry and rollup are whole (small) tables.
     """
-    paths = {}
+    from cadence.plans.concurrent import run_all
+
+    layout = {"changes": table_name, "repositories": "repositories", "daily_metrics": "deployment_metrics_daily"}
+    paths, actions = {}, {}
     for name, df in result.outputs().items():
         if name == "table":
             continue
-        path = os.path.join(out_dir, name)
-        if name == "changes":
-            write_table(df, path, table_name)
-        elif name == "repositories":
-            write_table(df, path, "repositories")
-        elif name == "daily_metrics":
-            write_table(df, path, "deployment_metrics_daily")
+        path = paths[name] = os.path.join(out_dir, name)
+        if name in layout:
+            actions[name] = lambda df=df, path=path, kind=layout[name]: write_table(df, path, kind)
         else:
-            df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+            actions[name] = lambda df=df, path=path: df.write.mode("overwrite").parquet(path)
+    run_all(actions, max_workers)
     log.info("collector run for %s written to %s", table_name, out_dir)
     return paths
 

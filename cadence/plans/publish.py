@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import correlate, measures, reports
+from cadence.plans.concurrent import DEFAULT_PARALLEL_JOBS, run_all
 from cadence.sources.publish import mark_published, new_version, read_published
 from cadence.sources.tables import STORED_TABLES, write_table
 
 
-def export_reporting_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def export_reporting_tables(tables: dict[str, DataFrame], out_dir: str, max_workers: int = DEFAULT_PARALLEL_JOBS) -> DataFrame:
     """Write the five stored tables under ``out_dir`` for BI, partitioned by date.
 
     Facts are partitioned by the UTC date of ``created_at``, the rollup by
@@ -23,12 +24,19 @@ def export_reporting_tables(tables: dict[str, DataFrame], out_dir: str) -> DataF
     """
     spark = next(iter(tables.values())).sparkSession
     version = new_version()
+
+    def export(name: str):
+        def action():
+            dest = os.path.join(out_dir, name)
+            write_table(tables[name], os.path.join(dest, version), name, mode="overwrite")
+            mark_published(spark, dest, version)
+
+        return action
+
+    run_all({name: export(name) for name in STORED_TABLES}, max_workers)
     counts = []
     for name in STORED_TABLES:
-        dest = os.path.join(out_dir, name)
-        write_table(tables[name], os.path.join(dest, version), name, mode="overwrite")
-        mark_published(spark, dest, version)
-        written = read_published(spark, dest)
+        written = read_published(spark, os.path.join(out_dir, name))
         counts.append(written.agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
     for c in counts[1:]:
@@ -70,12 +78,9 @@ def shared_intermediates(tables: dict[str, DataFrame], folder: str | None = None
     if folder is None:
         return shared
     spark = d.sparkSession
-    out = {}
-    for name, df in shared.items():
-        path = os.path.join(folder, name)
-        df.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+    paths = {name: os.path.join(folder, name) for name in shared}
+    run_all({name: (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path)) for name, df in shared.items()})
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def report_datasets(
@@ -105,7 +110,9 @@ def report_datasets(
     }
 
 
-def refresh_report_datasets(tables: dict[str, DataFrame], out_dir: str, period: tuple[str, str]) -> DataFrame:
+def refresh_report_datasets(
+    tables: dict[str, DataFrame], out_dir: str, period: tuple[str, str], max_workers: int = DEFAULT_PARALLEL_JOBS
+) -> DataFrame:
     """Compute and write every report dataset; returns (dataset, rows, path) per dataset.
 
     The facts are read once per dataset by Spark; each dataset is a small
@@ -114,11 +121,12 @@ def refresh_report_datasets(tables: dict[str, DataFrame], out_dir: str, period:
     """
     spark = tables["deployments"].sparkSession
     shared = shared_intermediates(tables, os.path.join(out_dir, "_shared"))
-    rows = []
-    for name, df in report_datasets(tables, period, shared).items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        rows.append((name, path))
+    datasets = report_datasets(tables, period, shared)
+    rows = [(name, os.path.join(out_dir, name)) for name in datasets]
+    run_all(
+        {name: (lambda df=datasets[name], path=path: df.write.mode("overwrite").parquet(path)) for name, path in rows},
+        max_workers,
+    )
     parts = [
         spark.read.parquet(path).agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"), F.lit(path).alias("path"))
         for name, path in rows
