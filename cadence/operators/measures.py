@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import tiers
 from cadence.functions.text import status_is
-from cadence.functions.timeutil import instant, minutes_between, utc_date
+from cadence.functions.timeutil import minutes_between, utc_date
 from cadence.operators.correlate import flag_deployments, lead_time_pairs, window_pairs
 from cadence.operators.summaries import restore_minutes
 

@@ -24,9 +24,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.text import fold, status_in, status_is
-from cadence.functions.timeutil import instant, utc_date
-from cadence.operators.summaries import FAILED_STATUSES, SUCCESS_STATUSES, daily_deployment_metrics
+from cadence.functions.text import fold, status_is
+from cadence.functions.timeutil import instant
+from cadence.operators.summaries import daily_deployment_metrics
 
 OBSERVATION_ORDER = ("collected_at", "page_id", "repo_pos", "node_pos")
 

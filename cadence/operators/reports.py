@@ -18,7 +18,7 @@ from cadence.functions import tiers
 from cadence.functions.text import fold, fold_ws, status_in, status_is
 from cadence.functions.timeutil import minutes_between, utc_date, week_start
 from cadence.operators import measures
-from cadence.operators.correlate import count_preceding_deployments, lead_time_pairs, window_pairs
+from cadence.operators.correlate import count_preceding_deployments, lead_time_pairs
 from cadence.operators.summaries import FAILED_STATUSES, SUCCESS_STATUSES, restore_minutes
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadence.functions.timeutil import instant
 from cadence.operators import correlate, filters, measures, merge, normalize, quality, reports, summaries
