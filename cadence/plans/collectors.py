@@ -175,28 +175,45 @@ def write_result(result: CollectorResult, out_dir: str, table_name: str, max_wor
     return paths
 
 
-def apply_changes(spark, table_dir: str, changes: DataFrame, table_name: str, insert_only: bool = False) -> None:
-    """Apply a run's changes to a table folder partitioned by ``created_date``.
-
-    Insert-only changes are appended as new files. Upserts rewrite only the
-    date partitions that hold changed keys: the new content of those
-    partitions is first materialized under the shared checkpoint folder (so
-    the table is never overwritten while it is being read) and then swapped
-    in with a dynamic partition overwrite. Untouched dates are not read.
+CHANGES = "_changes"
+
+
+def apply_changes(spark, table_dir: str, changes: DataFrame, table_name: str, insert_only: bool = False) -> str:
+    """Apply a run's changes to a table folder without rewriting or deleting anything.
+
+    Insert-only changes (new deployments) are appended to the table as new
+    files. Upserts are appended as a change set under
+    ``<table_dir>/_changes/run=<version>/`` (a folder Spark's file listing
+    skips when the table itself is read); :func:`read_current` folds the
+    base and the change sets, the latest run winning per key. Returns the
+    path written.
     """
-    from cadence.functions.timeutil import utc_date
-    from cadence.session import scratch_path
-    from cadence.sources.schemas import TABLE_KEYS, TABLE_SCHEMAS
-    from cadence.sources.tables import write_partitions
+    from cadence.sources.publish import new_version
 
     if insert_only:
         write_table(changes, table_dir, table_name, mode="append")
-        return
+        return table_dir
+    path = os.path.join(table_dir, CHANGES, f"run={new_version()}")
+    write_table(changes, path, table_name)
+    return path
+
+
+def read_current(spark, table_dir: str, table_name: str) -> DataFrame:
+    """The table as of its last applied run: base rows replaced by the latest change per key."""
+    from cadence.sources.schemas import TABLE_KEYS, TABLE_SCHEMAS
+    from cadence.sources.publish import _fs
+
     cols = [f.name for f in TABLE_SCHEMAS[table_name].fields]
     keys = TABLE_KEYS[table_name]
-    dates = changes.select(utc_date("created_at").alias("created_date")).distinct()
-    current = spark.read.parquet(table_dir).join(dates, "created_date", "left_semi").select(*cols)
-    content = current.join(changes.select(*keys), keys, "left_anti").unionByName(changes.select(*cols))
-    staging = scratch_path(spark, f"staging-{table_name}")
-    content.write.parquet(staging)
-    write_partitions(spark.read.parquet(staging), table_dir, table_name)
+    base = spark.read.parquet(table_dir).select(*cols)
+    fs, changes_dir = _fs(spark, os.path.join(table_dir, CHANGES))
+    if not fs.exists(changes_dir):
+        return base
+    runs = [st.getPath().getName() for st in fs.listStatus(changes_dir) if st.getPath().getName().startswith("run=")]
+    if not runs:
+        return base
+    changed = spark.read.option("basePath", os.path.join(table_dir, CHANGES)).parquet(
+        *[os.path.join(table_dir, CHANGES, r) for r in runs]
+    )
+    latest = changed.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("run")).alias("r")).select("r.*")
+    return base.join(latest.select(*keys), keys, "left_anti").select(*cols).unionByName(latest.select(*cols))

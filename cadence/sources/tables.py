@@ -79,21 +79,6 @@ def write_table(
     writer.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, name: str, files_per_partition: int = 1) -> None:
-    """Replace only the date partitions present in ``df`` (dynamic partition overwrite)."""
-    out, partition_by = _partition_column(df, name)
-    if not partition_by:
-        raise ValueError(f"{name} is not partitioned")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    (
-        out.repartition(*[F.col(c) for c in partition_by], salt)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def write_to_database(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, mode: str = "overwrite") -> None:
     """Hand a table to a reporting database through Spark's JDBC writer.
 

@@ -25,8 +25,14 @@ def test_apply_changes_equals_merged_table(spark, tmp_path, scale):
     write_table(t("pull_requests"), prs_dir, "pull_requests", files_per_partition=2)
     result = collectors.collect_pull_requests(t("pull_request_pages"), t("pull_requests"), t("deployments"), as_of)
     collectors.apply_changes(spark, prs_dir, result.changes, "pull_requests")
-    got = compare.spark_rows(spark.read.parquet(prs_dir).select(*cols("pull_requests")))
+    got = compare.spark_rows(collectors.read_current(spark, prs_dir, "pull_requests"))
     assert got == compare.spark_rows(result.table)
+    # A second run over the applied table changes nothing further.
+    again = collectors.collect_pull_requests(
+        t("pull_request_pages"), collectors.read_current(spark, prs_dir, "pull_requests"), t("deployments"), as_of
+    )
+    collectors.apply_changes(spark, prs_dir, again.changes, "pull_requests")
+    assert compare.spark_rows(collectors.read_current(spark, prs_dir, "pull_requests")) == got
 
     dep_dir = str(tmp_path / "deployments")
     write_table(t("deployments"), dep_dir, "deployments")
