@@ -13,6 +13,7 @@ import dataclasses
 import datetime as dt
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ def _materialize(df: DataFrame, workdir: str | None, name: str) -> DataFrame:
     run's lineage is cut there). Without a workdir the plan stays lazy."""
     if workdir is None:
         return df
-    path = os.path.join(workdir, name)
-    df.write.mode("overwrite").parquet(path)
+    path = os.path.join(workdir, f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -151,7 +152,7 @@ def collect_incidents(
 
 
 def write_result(result: CollectorResult, out_dir: str, table_name: str, max_workers: int = 4) -> dict[str, str]:
-    """Persist a run's outputs under ``out_dir``; returns the paths written.
+    """Persist a run's outputs under ``out_dir`` (a new folder); returns the paths written.
 
     The stored table itself is not rewritten: only ``changes`` are written
     (partitioned like the table), ready for :func:`apply_changes`. The side
@@ -167,9 +168,9 @@ def write_result(result: CollectorResult, out_dir: str, table_name: str, max_wor
             continue
         path = paths[name] = os.path.join(out_dir, name)
         if name in layout:
-            actions[name] = lambda df=df, path=path, kind=layout[name]: write_table(df, path, kind)
+            actions[name] = lambda df=df, path=path, kind=layout[name]: write_table(df, path, kind, mode="errorifexists")
         else:
-            actions[name] = lambda df=df, path=path: df.write.mode("overwrite").parquet(path)
+            actions[name] = lambda df=df, path=path: df.write.parquet(path)
     run_all(actions, max_workers)
     log.info("collector run for %s written to %s", table_name, out_dir)
     return paths

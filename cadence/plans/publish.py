@@ -28,7 +28,7 @@ def export_reporting_tables(tables: dict[str, DataFrame], out_dir: str, max_work
     def export(name: str):
         def action():
             dest = os.path.join(out_dir, name)
-            write_table(tables[name], os.path.join(dest, version), name, mode="overwrite")
+            write_table(tables[name], os.path.join(dest, version), name, mode="errorifexists")
             mark_published(spark, dest, version)
 
         return action
@@ -78,8 +78,8 @@ def shared_intermediates(tables: dict[str, DataFrame], folder: str | None = None
     if folder is None:
         return shared
     spark = d.sparkSession
-    paths = {name: os.path.join(folder, name) for name in shared}
-    run_all({name: (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path)) for name, df in shared.items()})
+    paths = {name: os.path.join(folder, f"{name}-{new_version()}") for name in shared}
+    run_all({name: (lambda df=df, path=paths[name]: df.write.parquet(path)) for name, df in shared.items()})
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
@@ -113,20 +113,24 @@ def report_datasets(
 def refresh_report_datasets(
     tables: dict[str, DataFrame], out_dir: str, period: tuple[str, str], max_workers: int = DEFAULT_PARALLEL_JOBS
 ) -> DataFrame:
-    """Compute and write every report dataset; returns (dataset, rows, path) per dataset.
+    """Compute and publish every report dataset; returns (dataset, rows, path) per dataset.
 
-    The facts are read once per dataset by Spark; each dataset is a small
-    aggregate, so the write cost is dominated by the scans and correlation
-    joins, which Catalyst prunes to the columns each dataset needs.
+    Each run writes ``<out_dir>/<dataset>/<version>/`` and then publishes the
+    version (:mod:`cadence.sources.publish`), so dashboards switch to a
+    complete refresh in one step and earlier refreshes stay untouched. The
+    correlation results several datasets share are computed once per run.
     """
     spark = tables["deployments"].sparkSession
-    shared = shared_intermediates(tables, os.path.join(out_dir, "_shared"))
+    version = new_version()
+    shared = shared_intermediates(tables, os.path.join(out_dir, "_shared", version))
     datasets = report_datasets(tables, period, shared)
-    rows = [(name, os.path.join(out_dir, name)) for name in datasets]
+    rows = [(name, os.path.join(out_dir, name, version)) for name in datasets]
     run_all(
-        {name: (lambda df=datasets[name], path=path: df.write.mode("overwrite").parquet(path)) for name, path in rows},
+        {name: (lambda df=datasets[name], path=path: df.write.parquet(path)) for name, path in rows},
         max_workers,
     )
+    for name in datasets:
+        mark_published(spark, os.path.join(out_dir, name), version)
     parts = [
         spark.read.parquet(path).agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"), F.lit(path).alias("path"))
         for name, path in rows

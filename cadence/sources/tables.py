@@ -56,7 +56,7 @@ def write_table(
     df: DataFrame,
     path: str,
     name: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     files_per_partition: int = 1,
 ) -> None:
     """Write a stored table as Parquet, partitioned by its date column.
