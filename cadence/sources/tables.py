@@ -79,7 +79,7 @@ def write_table(
     writer.parquet(path)
 
 
-def write_to_database(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, mode: str = "overwrite") -> None:
+def write_to_database(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, mode: str = "errorifexists") -> None:
     """Hand a table to a reporting database through Spark's JDBC writer.
 
     ``properties`` carries the driver class and credentials; the write is
