@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 import compare
-import pages_reference as ref
+import page_walks as ref
 from cadence.plans import jobs
 
 SCALES = ["sf0.001", "odd"]
