@@ -22,8 +22,8 @@ from cadence.llm.vocabulary import CodedWords, load_vocabulary, text_slices
 
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 #: A band reaches so many quartile distances, and at least so far, beyond the quartiles.
-FENCE = 5.0
-LEAST_REACH = {"chars_per_token": 0.4, "byte_share": 0.05, "token_entropy": 1.0}
+FENCE = 2.5
+LEAST_REACH = {"chars_per_token": 0.13, "byte_share": 0.03, "token_entropy": 0.9}
 #: Languages with fewer texts are held against the band of all texts.
 LEAST_TEXTS = 200
 #: The plain rules: fewer words, or a greater share of repeated words, reject a text.
@@ -114,8 +114,11 @@ def measure_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def language_bands(measured: DataFrame) -> DataFrame:
-    """The band of each measure for every language, and for all texts (``every`` is true), from all rows given."""
-    quartiles = measured.rollup("lang").agg(
+    """The band of each measure for every language, and for all texts (``every`` is true), from all rows given.
+
+    Texts with equal measures count once, so that many copies of one text do not narrow a band.
+    """
+    quartiles = measured.select("lang", *MEASURES).distinct().rollup("lang").agg(
         F.grouping("lang").alias("every"), F.count(F.lit(1)).alias("texts"),
         *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES],
     )

@@ -38,7 +38,7 @@ def _cut_texts(tokenizer: str, capacity: int, end_id: int):
             rows = []
             for a, b in text_slices(texts):
                 ids, starts = vocabulary.encode(texts.slice(a, b - a))
-                data, places = ids.tobytes(), (starts * 4).tolist()
+                data, places = ids.astype("<u4").tobytes(), (starts * 4).tolist()
                 for i in range(b - a):
                     whole = data[places[i] : places[i + 1]] + end
                     for piece, at in enumerate(range(0, len(whole), 4 * capacity)):

@@ -19,7 +19,7 @@ from cadence.llm.simhash import simhash_groups
 from cadence.llm.tokencounts import count_tokens
 from cadence.llm.toxicity import score_documents
 from cadence.llm.vocabulary import vocabulary_path
-from cadence.session import scratch_path
+from cadence.session import let_workers_import, scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -27,6 +27,7 @@ SHARDS = 16
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
+    let_workers_import(spark)
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 

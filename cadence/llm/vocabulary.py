@@ -9,6 +9,7 @@ memory for known words is bounded; when full it starts afresh.
 from __future__ import annotations
 
 import os
+from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -81,20 +82,20 @@ class WordIds:
         raise NotImplementedError
 
     def of_distinct(self, words: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each word."""
+        """32-bit ids of each word."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         known = self.known
         new = [w for w in words if w not in known]
         for word, ids in zip(new, self.encode_words(new), strict=True):
-            known[word] = np.array(ids, "<u4").tobytes()
+            known[word] = array("I", ids).tobytes()
         return [known[w] for w in words]
 
     def join(self, coded: CodedWords) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids begin."""
         ids = self.of_distinct(coded.distinct.to_pylist())
         lengths = np.fromiter((len(x) // 4 for x in ids), "int64", len(ids))
-        flat = np.frombuffer(b"".join(ids), "<u4")
+        flat = np.frombuffer(b"".join(ids), "u4")
         first = np.cumsum(lengths) - lengths
         word_lengths = lengths[coded.codes]
         word_ends = np.concatenate([[0], np.cumsum(word_lengths)])
@@ -111,9 +112,19 @@ class WordBpe(WordIds):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.cores: dict[str, list[int]] = {}
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ".,"}
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Ids of each word; a final stop or comma after a letter is a token of its own, and case is ignored."""
+        cores = [w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() else w for w in words]
+        cores = [c.lower() if c.isascii() and "<|" not in c else c for c in cores]
+        if len(self.cores) > KNOWN_WORDS:
+            self.cores.clear()
+        new = [*{c for c in cores if c not in self.cores}]
+        for core, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.cores[core] = encoding.ids
+        return [self.cores[c] + self.marks[w[-1]] if len(c) < len(w) else self.cores[c] for c, w in zip(cores, words, strict=True)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self.join(CodedWords.split(texts))
