@@ -32,6 +32,7 @@ BANDS, BAND_ROWS = 10, 4
 BLOCK_LINES = 500
 #: Distinct shingles that are compared at once.
 SHINGLE_COLUMNS = 8_192
+RUN_CHARS = 30_000
 
 _DRAWS = np.random.default_rng(7)
 _FACTORS = _DRAWS.integers(0, 1 << 31, BANDS * BAND_ROWS, "uint32") * np.uint32(2) + np.uint32(1)
@@ -41,21 +42,21 @@ _OFFSETS = _DRAWS.integers(0, 1 << 32, BANDS * BAND_ROWS, "uint32")
 def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the character shingles of all lines, and where each line's begin.
 
-    A line shorter than a shingle is one shingle. Lines must not be empty.
+    A line shorter than a shingle is padded to one. Lines must not be empty.
     """
+    lines = [line if len(line) >= SHINGLE_CHARS else line.ljust(SHINGLE_CHARS, "\0") for line in lines]
     lengths = np.fromiter(map(len, lines), "int64", len(lines))
-    codes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), "<u4").astype("uint64")
-    padded = np.concatenate([codes + np.uint64(1), np.zeros(SHINGLE_CHARS, "uint64")])
-    ends = np.cumsum(lengths)
-    rolled = np.zeros(len(codes), "uint64")
-    left = np.repeat(ends, lengths) - np.arange(len(codes))
-    for i in range(SHINGLE_CHARS):
-        step = padded[i : len(codes) + i]
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + np.where(left > i, step, np.uint64(0))
-    counts = np.maximum(lengths - SHINGLE_CHARS + 1, 1)
+    rolled = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), "<u4").astype("uint64")
+    factor, width = 0x9E3779B97F4A7C15, 1
+    while width < SHINGLE_CHARS:  # from one character to 2, 4 and 8
+        rolled = rolled[:-width] * np.uint64(factor) + rolled[width:]
+        factor, width = factor * factor % (1 << 64), 2 * width
+    counts = lengths - SHINGLE_CHARS + 1
     starts = np.cumsum(counts) - counts
-    places = np.repeat(ends - lengths - starts, counts) + np.arange(counts.sum())
-    rolled = rolled[places]
+    crossing = np.cumsum(lengths)[:-1, None] - np.arange(1, SHINGLE_CHARS)
+    inside = np.ones(len(rolled), bool)
+    inside[crossing.ravel()] = False
+    rolled = rolled[inside]
     rolled ^= rolled >> np.uint64(32)
     return rolled * np.uint64(0xD6E8FEB86659FD93), starts
 
@@ -74,6 +75,18 @@ def band_hashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return bands.view("int64")
 
 
+def _line_runs(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """Runs of lines with about RUN_CHARS characters, whose hashes stay in the processor's cache."""
+    start = chars = 0
+    for i, line in enumerate(lines):
+        chars += len(line)
+        if chars >= RUN_CHARS:
+            yield start, i + 1
+            start, chars = i + 1, 0
+    if start < len(lines):
+        yield start, len(lines)
+
+
 def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in text_slices(batch.column("text")):
@@ -84,12 +97,14 @@ def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             rows = pa.array(np.repeat(np.arange(a, b), [len(some) for some in numbers]))
             ids = np.array([xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in lines], "u8").view("i8")
-            bands = band_hashes(*shingle_hashes(lines))
+            bands = np.concatenate([band_hashes(*shingle_hashes(lines[i:j])) for i, j in _line_runs(lines)])
+            new = np.zeros(len(ids), bool)
+            new[np.unique(ids, return_index=True)[1]] = True
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(rows), batch.column("doc_key").take(rows),
                     pa.array([i for some in numbers for i in some], pa.int32()), pa.array(ids),
-                    pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel()), BANDS).cast(pa.list_(pa.int64())),
+                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(new * BANDS)]).astype("int32"), bands[new].ravel()),
                 ],
                 names=["doc_id", "doc_key", "line_no", "line_id", "bands"],
             )
@@ -147,16 +162,19 @@ def line_groups(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line_no", "doc_key")
 
     # Bands that at least two distinct lines share; of bands with the same lines, one.
-    members = signed.select("line_id", F.explode("bands").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(
+    # A line that a batch has several times carries its bands once.
+    members = signed.select("line_id", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")).where("least < most")
+    members = stored(members.join(shared.select("bucket"), "bucket").distinct(), "line-bands")
+    same_lines = members.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("lines"), F.bit_xor("line_id").alias("mix"), F.bit_xor(F.xxhash64("line_id")).alias("hash_mix")
     )
-    chosen = shared.where("lines > 1").groupBy("lines", "mix", "hash_mix").agg(F.min("bucket").alias("bucket")).select("bucket")
+    chosen = same_lines.groupBy("lines", "mix", "hash_mix").agg(F.min("bucket").alias("bucket")).select("bucket")
     candidates = stored(members.join(chosen, "bucket"), "line-candidates")
 
     # One place of each candidate line, to read its text from.
     wanted = candidates.select("line_id").distinct()
-    places = signed.join(wanted, "line_id").groupBy("line_id").agg(F.min(place).alias("at"))
+    places = signed.where(F.size("bands") > 0).drop("bands").join(wanted, "line_id").groupBy("line_id").agg(F.min(place).alias("at"))
     by_document = places.groupBy(F.col("at.doc_key").alias("of_key")).agg(
         F.collect_list(F.struct("line_id", F.col("at.line_no").alias("line_no"))).alias("wanted")
     )
