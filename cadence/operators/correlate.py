@@ -289,8 +289,10 @@ def cfr_analysis(deployments: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def deployment_incidents(deployments: DataFrame, incidents: DataFrame, since=None) -> DataFrame:
     """Deployment-incident pairs in window for deployments created at or after ``since``."""
-    d = deployments if since is None else deployments.where(F.col("created_at") >= F.lit(since))
-    pairs = window_pairs(d, incidents, how="inner")
+    d, i = deployments, incidents
+    if since is not None:
+        d, i = (rows.where(F.col("created_at") >= F.lit(since)) for rows in (d, i))
+    pairs = window_pairs(d, i, how="inner")
     return pairs.select(
         "repository",
         "deployment_id",

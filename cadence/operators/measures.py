@@ -143,8 +143,8 @@ def deployment_frequency_tier(deployments: DataFrame, start: str, end: str, by=B
     """Frequency tier from deployments per calendar day over ``start``..``end`` (inclusive dates)."""
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     days = (last - first).days + 1
-    day = utc_date("created_at")
-    in_period = deployments.where((day >= F.lit(first)) & (day <= F.lit(last)))
+    start_at, end_at = (dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in (first, last + dt.timedelta(days=1)))
+    in_period = deployments.where((F.col("created_at") >= F.lit(start_at)) & (F.col("created_at") < F.lit(end_at)))
     counts = in_period.groupBy(*by).agg(F.count(F.lit(1)).alias("deployments"))
     per_day = F.col("deployments").cast("double") / F.lit(float(days))
     return counts.select(

@@ -12,9 +12,11 @@ Plain Parquet has no ``MERGE INTO``, so a merge is expressed as joins:
 3. the result is ``stored rows not in the batch`` + ``updated rows`` +
    ``new rows``.
 
-Replaying a batch, or the same observations split differently, gives the
-same table, because every choice is a deterministic min or max over the
-observation order. An empty batch returns the stored table.
+Replaying a batch gives the same table, because every choice is a deterministic
+min or max over the observation order. Pull requests, incidents and inserted
+deployments do not depend on how observations are split into batches either.
+With ``update_status``, a deployment's status does: a batch applies only its
+latest status. An empty batch returns the stored table.
 """
 
 from __future__ import annotations

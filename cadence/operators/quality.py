@@ -23,7 +23,7 @@ DEPLOYMENT_RULES = [
 ]
 PULL_REQUEST_RULES = [
     ("pr_number", None, True),
-    ("repository", 255, True),
+    ("repository", None, True),
     ("title", 500, False),
     ("author", 255, False),
     ("created_at", None, True),
@@ -33,7 +33,7 @@ PULL_REQUEST_RULES = [
 ]
 INCIDENT_RULES = [
     ("issue_number", None, True),
-    ("repository", 255, True),
+    ("repository", None, True),
     ("title", 500, False),
     ("created_at", None, True),
     ("state", 50, True),

@@ -456,10 +456,12 @@ def team_scorecard(
         part = part.withColumnRenamed("team", key)
         joined = joined.join(part, joined["team"].eqNullSafe(part[key]), "left").drop(key)
     cfr = F.try_divide(F.col("_hit").cast("double") * 100.0, F.col("deployments").cast("double"))
+    daily_rate = F.try_divide(F.col("deployments").cast("double"), F.col("_days").cast("double"))
     return joined.select(
         "team",
         F.coalesce("deployments", F.lit(0)).cast("long").alias("deployments"),
-        F.try_divide(F.col("deployments").cast("double"), F.col("_days").cast("double")).alias("daily_rate"),
+        daily_rate.alias("daily_rate"),
+        tiers.frequency_tier(daily_rate).alias("frequency_tier"),
         "median_lead_time_hours",
         tiers.lead_time_tier("median_lead_time_hours").alias("lead_time_tier"),
         cfr.alias("cfr_percent"),

@@ -113,8 +113,6 @@ SELECT 'pull_requests' AS kind, page_id, repository || '#' || CAST(pr_number AS
 UNION
 SELECT 'pull_requests' AS kind, page_id, repository || '#' || CAST(pr_number AS VARCHAR) AS record_key, 'repository' AS "column", 'not_null' AS rule FROM p_rows WHERE repository IS NULL
 UNION
-SELECT 'pull_requests', page_id, repository || '#' || CAST(pr_number AS VARCHAR), 'repository', 'too_long' FROM p_rows WHERE length(repository) > 255
-UNION
 SELECT 'pull_requests', page_id, repository || '#' || CAST(pr_number AS VARCHAR), 'title', 'too_long' FROM p_rows WHERE length(title) > 500
 UNION
 SELECT 'pull_requests', page_id, repository || '#' || CAST(pr_number AS VARCHAR), 'author', 'too_long' FROM p_rows WHERE length(author) > 255
@@ -135,8 +133,6 @@ SELECT 'incidents' AS kind, page_id, repository || '#' || CAST(issue_number AS V
 UNION
 SELECT 'incidents' AS kind, page_id, repository || '#' || CAST(issue_number AS VARCHAR) AS record_key, 'repository' AS "column", 'not_null' AS rule FROM i_rows WHERE repository IS NULL
 UNION
-SELECT 'incidents', page_id, repository || '#' || CAST(issue_number AS VARCHAR), 'repository', 'too_long' FROM i_rows WHERE length(repository) > 255
-UNION
 SELECT 'incidents', page_id, repository || '#' || CAST(issue_number AS VARCHAR), 'title', 'too_long' FROM i_rows WHERE length(title) > 500
 UNION
 SELECT 'incidents' AS kind, page_id, repository || '#' || CAST(issue_number AS VARCHAR) AS record_key, 'created_at' AS "column", 'not_null' AS rule FROM i_rows WHERE created_at IS NULL

@@ -24,6 +24,8 @@ WITH owner_lists AS (
 ), teams AS (SELECT team FROM dep UNION SELECT team FROM lead UNION SELECT team FROM mttr)
 SELECT teams.team, CAST(coalesce(dep.n, 0) AS BIGINT) AS deployments,
        CAST(dep.n AS DOUBLE) / dep.days AS daily_rate,
+       CASE WHEN dep.n IS NULL THEN 'No Data' WHEN CAST(dep.n AS DOUBLE) / dep.days > 1 THEN 'Elite'
+            WHEN CAST(dep.n AS DOUBLE) / dep.days >= 1.0 / 30 THEN 'High' WHEN CAST(dep.n AS DOUBLE) / dep.days >= 1.0 / 180 THEN 'Medium' ELSE 'Low' END AS frequency_tier,
        lead.h AS median_lead_time_hours,
        CASE WHEN lead.h IS NULL THEN 'No Data' WHEN lead.h < 24 THEN 'Elite' WHEN lead.h < 168 THEN 'High' WHEN lead.h < 720 THEN 'Medium' ELSE 'Low' END AS lead_time_tier,
        100.0 * dep.h / dep.n AS cfr_percent,

@@ -263,7 +263,7 @@ def recent_incident_correlation(deployments: DataFrame, incidents: DataFrame, as
     d = deployments.where(F.col("created_at") >= F.lit(_since(as_of, hours))).select(
         "deployment_id", "repository", "created_at"
     )
-    i = incidents.select("repository", "issue_number", "created_at")
+    i = incidents.where(F.col("created_at") >= F.lit(_since(as_of, hours))).select("repository", "issue_number", "created_at")
     hit = flag_incidents(i, d).where(F.col("has_deployment") == 1)
     counts = hit.agg(F.countDistinct("repository", "issue_number").alias("incident_count"))
     return d.agg(F.countDistinct("deployment_id").alias("deployment_count")).select(
@@ -282,7 +282,9 @@ def daily_cfr(deployments: DataFrame, incidents: DataFrame, as_of, days: int = 3
         & status_is("status", "SUCCESS")
         & is_production("environment")
     ).select("deployment_id", "repository", "created_at")
-    flagged = flag_deployments(d, incidents.select("repository", "created_at"))
+    # An incident in a deployment's window is never older than the deployment.
+    reachable = incidents.where(F.col("created_at") >= F.lit(_since(as_of, 24 * days)))
+    flagged = flag_deployments(d, reachable.select("repository", "created_at"))
     return (
         flagged.groupBy(utc_date("created_at").alias("date"), "repository")
         .agg(
@@ -362,6 +364,13 @@ def _top(records: DataFrame, partition: list[str], order: list[Column], n: int)
     )
 
 
+def _newest(records: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` records of each fact: each fact is cut to ``n`` before they are ranked together."""
+    order = [F.col("order_time").desc(), F.col("repository").asc(), F.col("record_id").asc()]
+    cut = [records.where(F.col("fact") == fact).orderBy(*order).limit(n) for fact in ("deployment", "pull_request", "incident")]
+    return _top(cut[0].unionByName(cut[1]).unionByName(cut[2]), ["fact"], order, n)
+
+
 def latest_per_repository(deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame, n: int = 50) -> DataFrame:
     """Newest ``n`` records per fact and repository (PRs by merge time)."""
     recs = _records(deployments, pull_requests, incidents, {"deployment": "created_at", "pull_request": "merged_at", "incident": "created_at"})
@@ -371,13 +380,13 @@ def latest_per_repository(deployments: DataFrame, pull_requests: DataFrame, inci
 def recently_collected(deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most recently collected rows of each fact."""
     recs = _records(deployments, pull_requests, incidents, {"deployment": "collected_at", "pull_request": "collected_at", "incident": "collected_at"})
-    return _top(recs, ["fact"], [F.col("order_time").desc(), F.col("repository").asc(), F.col("record_id").asc()], n)
+    return _newest(recs, n)
 
 
 def latest_records(deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` newest deployments, merged PRs and incidents (future times included)."""
     recs = _records(deployments, pull_requests, incidents, {"deployment": "created_at", "pull_request": "merged_at", "incident": "created_at"})
-    return _top(recs, ["fact"], [F.col("order_time").desc(), F.col("repository").asc(), F.col("record_id").asc()], n)
+    return _newest(recs, n)
 
 
 def overall_summary(deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame) -> DataFrame:

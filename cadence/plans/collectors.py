@@ -65,6 +65,13 @@ def _materialize(df: DataFrame, workdir: str | None, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _earliest(deployments: DataFrame) -> DataFrame:
+    """The earliest observation of each deployment."""
+    row = F.struct(*[F.col(c) for c in deployments.columns])
+    order = F.struct(*[F.col(c) for c in merge.OBSERVATION_ORDER])
+    return deployments.groupBy("deployment_id").agg(F.min_by(row, order).alias("r")).select("r.*")
+
+
 def collect_deployments(
     pages: DataFrame,
     team_responses: DataFrame,
@@ -97,7 +104,7 @@ def collect_deployments(
         table=table,
         changes=changes,
         quarantined=failed_pages({"deployments": pages}),
-        summary=summaries.deployment_summary(obs.where(F.col("commit_sha").isNotNull()).dropDuplicates(["deployment_id"])),
+        summary=summaries.deployment_summary(_earliest(obs.where(F.col("commit_sha").isNotNull()))),
         violations=quality.constraint_violations(deployments=obs),
         repositories=repos,
         daily_metrics=metrics,
@@ -172,10 +179,34 @@ def write_result(result: CollectorResult, out_dir: str, table_name: str, max_wor
         else:
             actions[name] = lambda df=df, path=path: df.write.parquet(path)
     run_all(actions, max_workers)
-    log.info("collector run for %s written to %s", table_name, out_dir)
+    spark = result.table.sparkSession
+    counts = {
+        name: spark.read.schema(df.schema).parquet(paths[name]).count()
+        for name, df in result.outputs().items() if name in ("changes", "quarantined")
+    }
+    log.info("%s: %s; outputs in %s", table_name, ", ".join(f"{n} {name}" for name, n in counts.items()), out_dir)
     return paths
 
 
+def store_table(result: CollectorResult, changes_path: str, table_dir: str, table_name: str, insert_only: bool = False) -> DataFrame:
+    """Bring the table in ``table_dir`` up to date with a run, and read it.
+
+    A missing table is written whole; an existing one gets the run's changes.
+    """
+    from cadence.sources.publish import _fs
+    from cadence.sources.schemas import TABLE_SCHEMAS
+
+    spark = result.table.sparkSession
+    fs, path = _fs(spark, table_dir)
+    if not fs.exists(path):
+        write_table(result.table, table_dir, table_name)
+    else:
+        changes = spark.read.schema(TABLE_SCHEMAS[table_name]).parquet(changes_path)
+        if not changes.isEmpty():
+            apply_changes(spark, table_dir, changes, table_name, insert_only)
+    return read_current(spark, table_dir, table_name)
+
+
 CHANGES = "_changes"
 
 

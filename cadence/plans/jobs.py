@@ -19,6 +19,7 @@ from cadence.operators import correlate, filters, measures, merge, normalize, qu
 from cadence.plans import collectors, publish
 from cadence.session import scratch_path
 from cadence.sources import pages as page_scans
+from cadence.sources.publish import _fs
 from cadence.sources.tables import STORED_TABLES, read_table, table_path
 from cadence.sources.teams import scan_team_responses as _scan_teams
 from cadence.streaming import continuous, ingest
@@ -413,43 +414,58 @@ def repository_teams(spark, root):
 # --------------------------------------------------------------------------
 
 
-def collect_deployments(spark, root, as_of=DEFAULT_AS_OF, environments=""):
+def _collected(spark, root, name, destination):
+    """The table that earlier runs keep in ``destination``; before the first, the stored one."""
+    if destination is not None:
+        fs, path = _fs(spark, table_path(destination, name))
+        if fs.exists(path):
+            return collectors.read_current(spark, table_path(destination, name), name)
+    return _t(spark, root, name)
+
+
+def _store(result, out, name, destination, insert_only=False):
+    paths = collectors.write_result(result, out, name)
+    return collectors.store_table(result, paths["changes"], table_path(destination or out, name), name, insert_only)
+
+
+def collect_deployments(spark, root, as_of=DEFAULT_AS_OF, environments="", destination=None):
+    """Collect landed deployments into the table kept in ``destination`` (by default a fresh folder)."""
     out = scratch_path(spark, "collect-deployments")
     result = collectors.collect_deployments(
         _t(spark, root, "deployment_pages"),
         _t(spark, root, "team_responses"),
-        _t(spark, root, "deployments"),
+        _collected(spark, root, "deployments", destination),
         _t(spark, root, "repositories"),
         _t(spark, root, "deployment_metrics_daily"),
         as_of,
         environments=environments,
         workdir=out,
     )
-    collectors.write_result(result, out, "deployments")
-    return result.table
+    return _store(result, out, "deployments", destination, insert_only=True)
 
 
-def collect_pull_requests(spark, root, as_of=DEFAULT_AS_OF, base_branch="main"):
+def collect_pull_requests(spark, root, as_of=DEFAULT_AS_OF, base_branch="main", destination=None):
+    """Collect landed pull requests into the table kept in ``destination``."""
     out = scratch_path(spark, "collect-pull-requests")
     result = collectors.collect_pull_requests(
-        _t(spark, root, "pull_request_pages"), _t(spark, root, "pull_requests"), _t(spark, root, "deployments"), as_of, base_branch,
+        _t(spark, root, "pull_request_pages"), _collected(spark, root, "pull_requests", destination), _t(spark, root, "deployments"), as_of, base_branch,
         workdir=out,
     )
-    collectors.write_result(result, out, "pull_requests")
-    return result.table
+    return _store(result, out, "pull_requests", destination)
 
 
-def collect_incidents(spark, root, as_of=DEFAULT_AS_OF):
+def collect_incidents(spark, root, as_of=DEFAULT_AS_OF, destination=None):
+    """Collect landed incidents into the table kept in ``destination``."""
     out = scratch_path(spark, "collect-incidents")
     result = collectors.collect_incidents(
-        _t(spark, root, "issue_pages"), _t(spark, root, "incidents"), _t(spark, root, "deployments"), as_of, workdir=out
+        _t(spark, root, "issue_pages"), _collected(spark, root, "incidents", destination), _t(spark, root, "deployments"), as_of, workdir=out
     )
-    collectors.write_result(result, out, "incidents")
-    return result.table
+    return _store(result, out, "incidents", destination)
 
 
-def export_reporting_tables(spark, root):
-    return publish.export_reporting_tables(_stored(spark, root), scratch_path(spark, "export"))
+def export_reporting_tables(spark, root, destination=None):
+    """Export the stored tables; a rerun into the same ``destination`` replaces the copy that readers see."""
+    return publish.export_reporting_tables(_stored(spark, root), destination or scratch_path(spark, "export"))
 
 
 def register_views(spark, root):
@@ -461,9 +477,9 @@ def register_views(spark, root):
     return out
 
 
-def refresh_report_datasets(spark, root, period=DEFAULT_PERIOD):
+def refresh_report_datasets(spark, root, period=DEFAULT_PERIOD, destination=None):
     tables = {name: _t(spark, root, name) for name in ("deployments", "pull_requests", "incidents", "repositories")}
-    written = publish.refresh_report_datasets(tables, scratch_path(spark, "reports"), period)
+    written = publish.refresh_report_datasets(tables, destination or scratch_path(spark, "reports"), period)
     return written.select("dataset", "rows")
 
 
@@ -472,13 +488,14 @@ def refresh_report_datasets(spark, root, period=DEFAULT_PERIOD):
 # --------------------------------------------------------------------------
 
 
-def _stream_dirs(spark, purpose):
-    base = scratch_path(spark, purpose)
+def _stream_dirs(spark, purpose, destination):
+    """Output and checkpoint of a stream; a stopped one goes on where ``destination`` is the same."""
+    base = destination or scratch_path(spark, purpose)
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
-def stream_ingest_deployments(spark, root):
-    out, ckpt = _stream_dirs(spark, "stream-deployments")
+def stream_ingest_deployments(spark, root, destination=None):
+    out, ckpt = _stream_dirs(spark, "stream-deployments", destination)
     table = ingest.run_ingest(
         spark, "deployments", table_path(root, "deployment_pages"), _t(spark, root, "deployments"), out, ckpt,
         teams=_t(spark, root, "team_responses"), repositories=_t(spark, root, "repositories"),
@@ -488,32 +505,29 @@ def stream_ingest_deployments(spark, root):
     return table
 
 
-def stream_ingest_pull_requests(spark, root):
-    out, ckpt = _stream_dirs(spark, "stream-pull-requests")
+def stream_ingest_pull_requests(spark, root, destination=None):
+    out, ckpt = _stream_dirs(spark, "stream-pull-requests", destination)
     return ingest.run_ingest(spark, "pull_requests", table_path(root, "pull_request_pages"), _t(spark, root, "pull_requests"), out, ckpt)
 
 
-def stream_ingest_incidents(spark, root):
-    out, ckpt = _stream_dirs(spark, "stream-incidents")
+def stream_ingest_incidents(spark, root, destination=None):
+    out, ckpt = _stream_dirs(spark, "stream-incidents", destination)
     return ingest.run_ingest(spark, "incidents", table_path(root, "issue_pages"), _t(spark, root, "incidents"), out, ckpt)
 
 
-def stream_dedup_deployments(spark, root):
-    out, ckpt = _stream_dirs(spark, "stream-dedup")
+def stream_dedup_deployments(spark, root, destination=None):
+    out, ckpt = _stream_dirs(spark, "stream-dedup", destination)
     continuous.start_dedup_deployments(spark, table_path(root, "deployment_pages"), out, ckpt).awaitTermination()
-    from cadence.operators.merge import DEPLOYMENT_COLUMNS
-    from cadence.sources.schemas import DEPLOYMENTS
-
-    return spark.read.schema(DEPLOYMENTS).parquet(out).select(*DEPLOYMENT_COLUMNS)
+    return continuous.read_deduped(spark, out)
 
 
-def stream_daily_metrics(spark, root):
-    out, ckpt = _stream_dirs(spark, "stream-daily")
+def stream_daily_metrics(spark, root, destination=None):
+    out, ckpt = _stream_dirs(spark, "stream-daily", destination)
     return continuous.run_daily_metrics(spark, table_path(root, "deployment_pages"), out, ckpt)
 
 
-def stream_deployment_incidents(spark, root):
-    out, ckpt = _stream_dirs(spark, "stream-pairs")
+def stream_deployment_incidents(spark, root, destination=None):
+    out, ckpt = _stream_dirs(spark, "stream-pairs", destination)
     return continuous.run_deployment_incidents(
         spark, table_path(root, "deployment_pages"), table_path(root, "issue_pages"), out, ckpt
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadence.functions.jsontext import is_json
 from cadence.sources.schemas import COLLECTIONS, envelope
 
 
@@ -27,25 +28,22 @@ def _ts(c: Column) -> Column:
 
 
 def parse_pages(pages: DataFrame, kind: str) -> DataFrame:
-    """Add ``keys`` (top-level member names, NULL if unparsable), ``failure`` and ``doc``.
+    """Add ``failure`` and ``doc``, the parsed payload.
 
     ``failure`` is NULL for a usable page, else ``'unparsable'`` or ``'errors'``.
     """
     collection, node = COLLECTIONS[kind]
-    keys = F.json_object_keys("payload")
     return (
-        pages.withColumn("_keys", keys)
-        .withColumn(
+        pages.withColumn(
             "failure",
-            F.when(F.col("_keys").isNull(), F.lit("unparsable"))
-            .when(F.array_contains("_keys", "errors"), F.lit("errors"))
+            F.when(~is_json("payload"), F.lit("unparsable"))
+            .when(F.array_contains(F.json_object_keys("payload"), "errors"), F.lit("errors"))
             .otherwise(F.lit(None).cast("string")),
         )
         .withColumn(
             "doc",
             F.when(F.col("failure").isNull(), F.from_json("payload", envelope(collection, node))),
         )
-        .drop("_keys")
     )
 
 

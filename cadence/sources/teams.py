@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.functions.jsontext import is_json
 from cadence.sources.schemas import TEAM_ARRAY
 
 
-def _is_array(body: str = "body"):
-    # A body parses as a JSON array when the JSON tokenizer accepts it as one.
-    return F.json_array_length(F.col(body)).isNotNull()
-
-
 def team_arrays(responses: DataFrame) -> DataFrame:
     """Responses with status 200 whose body is a valid JSON array, with the parsed ``teams``."""
-    return responses.where((F.col("status_code") == 200) & _is_array()).withColumn(
+    return responses.where((F.col("status_code") == 200) & is_json("body") & F.json_array_length("body").isNotNull()).withColumn(
         "teams", F.from_json("body", TEAM_ARRAY)
     )
 
