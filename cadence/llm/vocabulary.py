@@ -117,7 +117,7 @@ class WordBpe(WordIds):
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of each word; a final stop or comma after a letter is a token of its own, and case is ignored."""
-        cores = [w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() else w for w in words]
+        cores = [w[:-1] if w.endswith((".", ",")) and w[-2:-1].isalpha() else w for w in words]
         cores = [c.lower() if c.isascii() and "<|" not in c else c for c in cores]
         if len(self.cores) > KNOWN_WORDS:
             self.cores.clear()
