@@ -16,8 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +23,9 @@ from cadence.llm.grouping import connected_components, dealt_by_part, spanning_l
 from cadence.llm.support import stored
 
 THRESHOLD = 0.95
-#: Vectors in one tile, and leading dimensions that are added before each check.
-TILE_ROWS = 1_500
+#: Vectors of a band that meet in one task, vectors in one tile, and leading dimensions added before each check.
+BLOCK_ROWS = 8_000
+TILE_ROWS = 500
 LEADING = (8, 24)
 #: Slack for rounding when a bound is held against the threshold.
 ROUNDING = 1e-9
@@ -48,15 +47,53 @@ def near_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarr
     return np.nonzero(products >= threshold)
 
 
+def near_rows(vectors: np.ndarray, home: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Near pairs between two sets of rows, at least one of each pair at home, in tiles that fit the processor's cache."""
+    same = left is right
+    left, right = (rows[np.argsort(~home[rows], kind="stable")] for rows in (left, right))
+    found = [(np.zeros(0, "int64"), np.zeros(0, "int64"))]
+    for a in range(0, len(left), TILE_ROWS):
+        for b in range(a if same else 0, len(right), TILE_ROWS):
+            rows, others = left[a : a + TILE_ROWS], right[b : b + TILE_ROWS]
+            if not (home[rows[0]] or home[others[0]]):
+                break
+            i, j = near_pairs(vectors[rows], vectors[others], threshold)
+            wanted = home[rows[i]] | home[others[j]]
+            if same and a == b:
+                wanted &= i < j
+            found.append((rows[i[wanted]], others[j[wanted]]))
+    return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
+
+
+def _unit_vectors(rows: pd.DataFrame) -> np.ndarray:
+    vectors = np.stack(rows["embedding"].to_numpy()).astype("float64")
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _add_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = 0.0
+    for rows in batches:
+        if len(rows):
+            vectors = _unit_vectors(rows)
+            total = total + vectors.T @ vectors
+    if np.ndim(total):
+        yield pd.DataFrame({"place": np.arange(total.size), "value": total.ravel()})
+
+
+def principal_components(vectors: DataFrame, size: int) -> np.ndarray:
+    """Orthonormal columns by falling share of the squares of all unit vectors; the driver gets size x size sums."""
+    sums = vectors.select("embedding").mapInPandas(_add_products, "place long, value double").groupBy("place").agg(F.sum("value"))
+    products = sums.orderBy("place").toPandas().iloc[:, 1].to_numpy().reshape(size, size)
+    return np.linalg.eigh((products + products.T) / 2)[1][:, ::-1]
+
+
 def _turn(components: np.ndarray, width: float):
     def turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if not len(rows):
                 continue
-            vectors = np.stack(rows["embedding"].to_numpy()).astype("float64")
-            vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            turned = vectors @ components
+            turned = _unit_vectors(rows) @ components
             yield pd.DataFrame({
                 "node": rows["node"], "copies": rows["copies"],
                 "band": np.floor(turned[:, 0] / width).astype("int64"),
@@ -73,15 +110,9 @@ def _compare_tiles(threshold: float):
                 vectors = np.stack([np.frombuffer(v) for v in rows["vector"]])
                 node, copies, home = rows["node"].to_numpy(), rows["copies"].to_numpy(), rows["home"].to_numpy()
                 block, first, second = rows["block"].to_numpy(), rows["part_i"].iloc[0], rows["part_j"].iloc[0]
-                left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
-                if not len(left) or not len(right):
-                    continue
-                i, j = near_pairs(vectors[left], vectors[right], threshold)
-                i, j = left[i], right[j]
-                wanted = home[i] | home[j]
-                if first == second:
-                    wanted &= i < j
-                i, j = i[wanted], j[wanted]
+                left = np.flatnonzero(block == first)
+                right = left if first == second else np.flatnonzero(block == second)
+                i, j = near_rows(vectors, home, left, right, threshold)
                 if not len(i):
                     continue
                 links = np.bincount(i, copies[j], len(rows)) + np.bincount(j, copies[i], len(rows))
@@ -116,17 +147,13 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     usable = usable.where(F.size("embedding") == size["size"])
     distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "vectors")
 
-    largest = F.array_max(F.transform("embedding", F.abs))
-    scaled = distinct.select(array_to_vector(F.transform("embedding", lambda x: x / largest)).alias("vector"))
-    components = np.eye(size["size"])
-    if distinct.limit(2).count() > 1:
-        components = PCA(k=size["size"], inputCol="vector", outputCol="turned").fit(scaled).pc.toArray()
+    components = principal_components(distinct, size["size"])
     width = math.sqrt(max(2 - 2 * threshold, 1e-6)) * (1 + 1e-9)
     turned = stored(distinct.mapInPandas(_turn(components, width), "node long, copies long, band long, vector binary"), "vectors-turned")
 
     meets = F.explode(F.array(F.struct(F.lit(0).alias("up"), F.lit(True).alias("home")), F.struct(F.lit(1).alias("up"), F.lit(False).alias("home"))))
     banded = turned.withColumn("at", meets).select("node", "copies", "vector", (F.col("band") + F.col("at.up")).alias("band"), "at.home")
-    parts = dealt_by_part(split_groups(banded, ["band"], "node", TILE_ROWS), ["band"])
+    parts = dealt_by_part(split_groups(banded, ["band"], "node", BLOCK_ROWS), ["band"])
     linked = stored(parts.mapInPandas(_compare_tiles(threshold), "a long, b long, links long"), "vector-links")
 
     n_links = linked.groupBy(F.col("a").alias("linked_node")).agg(F.sum("links").alias("links"))
