@@ -6,11 +6,11 @@ Plain Parquet has no ``MERGE INTO``, so a merge is expressed as joins:
 1. the batch is reduced to one row per key with ``min_by``/``max_by`` over the
    observation order ``(collected_at, page_id, repo_pos, node_pos)``; these are
    partial aggregates, so repeated observations collapse before the shuffle;
-2. stored rows whose key is in the batch are picked out with a semi join
-   (the batch's key set is small next to the table, so adaptive execution
-   broadcasts it after measuring it and the stored table is never shuffled);
-3. the result is ``stored rows not in the batch`` + ``updated rows`` +
-   ``new rows``.
+2. one left join brings each stored row together with its batch row, which
+   changes it in place (a batch under the broadcast limit is sent to the stored
+   rows; a larger one shuffles them once);
+3. batch rows whose key is not stored are added; this reads only the key
+   columns of the stored table.
 
 Replaying a batch gives the same table, because every choice is a deterministic
 min or max over the observation order. Pull requests, incidents and inserted
@@ -54,9 +54,15 @@ def _row(cols: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def _split(stored: DataFrame, batch_keys: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(stored rows with a key in the batch, stored rows without)."""
-    return stored.join(batch_keys, keys, "left_semi"), stored.join(batch_keys, keys, "left_anti")
+def _matched(stored: DataFrame, batch: DataFrame, keys: list[str], changes_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(stored rows ``s`` with their batch row ``b``, batch rows whose key is not stored).
+
+    Stored rows without a batch row stay, with NULLs for ``b``, unless only
+    changes are wanted.
+    """
+    known = stored.select(*keys).join(batch.select(*keys), keys, "left_semi")
+    both = stored.alias("s").join(batch.alias("b"), keys, "inner" if changes_only else "left")
+    return both, batch.join(known, keys, "left_anti")
 
 
 def merge_deployments(
@@ -82,8 +88,7 @@ def merge_deployments(
         F.min_by(_row(DEPLOYMENT_COLUMNS), _order()).alias("first"),
         F.max_by(F.struct("status", "status_updated_at"), status_rank).alias("best"),
     )
-    hits, untouched = _split(stored, per_id.select(*keys), keys)
-    new_rows = per_id.join(hits.select(*keys), keys, "left_anti")
+    s, new_rows = _matched(stored, per_id, keys, changes_only)
 
     if update_status:
         best = F.col("best")
@@ -95,7 +100,6 @@ def merge_deployments(
                 for c in DEPLOYMENT_COLUMNS
             ]
         )
-        s = hits.alias("s").join(per_id.alias("b"), keys)
         take = (
             F.col("b.best").isNotNull()
             & (F.col("s.status_updated_at").isNull() | (F.col("b.best.status_updated_at") >= F.col("s.status_updated_at")))
@@ -117,10 +121,8 @@ def merge_deployments(
         inserted = new_rows.select(*[F.col(f"first.{c}").alias(c) for c in DEPLOYMENT_COLUMNS])
         if changes_only:
             return inserted
-        updated = hits.select(*DEPLOYMENT_COLUMNS)
-    if changes_only:
-        return updated.unionByName(inserted)
-    return untouched.select(*DEPLOYMENT_COLUMNS).unionByName(updated).unionByName(inserted)
+        updated = stored.select(*DEPLOYMENT_COLUMNS)
+    return updated.unionByName(inserted)
 
 
 def _upsert(
@@ -136,16 +138,16 @@ def _upsert(
         F.max_by(_row(columns), _order()).alias("last"),
         F.min_by(F.col("created_at"), _order()).alias("first_created"),
     )
-    hits, untouched = _split(stored, per_key.select(*keys), keys)
-    updated = hits.alias("s").join(per_key.alias("b"), keys).select(
-        *[(F.col("s.created_at") if c == "created_at" else F.col(f"b.last.{c}")).alias(c) for c in columns]
+    both, new_rows = _matched(stored, per_key, keys, changes_only)
+    in_batch = F.col("b.last").isNotNull()
+    updated = both.select(
+        *[
+            (F.col("s.created_at") if c == "created_at" else F.when(in_batch, F.col(f"b.last.{c}")).otherwise(F.col(f"s.{c}"))).alias(c)
+            for c in columns
+        ]
     )
-    inserted = per_key.join(hits.select(*keys), keys, "left_anti").select(
-        *[(F.col("first_created") if c == "created_at" else F.col(f"last.{c}")).alias(c) for c in columns]
-    )
-    if changes_only:
-        return updated.unionByName(inserted)
-    return untouched.select(*columns).unionByName(updated).unionByName(inserted)
+    inserted = new_rows.select(*[(F.col("first_created") if c == "created_at" else F.col(f"last.{c}")).alias(c) for c in columns])
+    return updated.unionByName(inserted)
 
 
 def merge_pull_requests(stored: DataFrame, observations: DataFrame, changes_only: bool = False) -> DataFrame:
@@ -188,18 +190,17 @@ def merge_repositories(stored: DataFrame, deployed: DataFrame, teams: DataFrame,
     batch = names.join(teams.select(F.col("repository").alias("name"), F.col("team").alias("new_team")), "name", "left").select(
         "name", F.when(two_part, F.col("new_team")).alias("new_team")
     )
-    cols = ["name", "team", "product", "is_active", "created_at", "updated_at"]
-    hits, untouched = _split(stored, batch.select("name"), ["name"])
+    both, new_rows = _matched(stored, batch, ["name"])
     fill = F.col("s.team").isNull() & F.col("b.new_team").isNotNull()
-    updated = hits.alias("s").join(batch.alias("b"), "name").select(
-        F.col("name"),
+    updated = both.select(
+        F.col("s.name").alias("name"),
         F.when(fill, F.col("b.new_team")).otherwise(F.col("s.team")).alias("team"),
         F.col("s.product").alias("product"),
         F.col("s.is_active").alias("is_active"),
         F.col("s.created_at").alias("created_at"),
         F.when(fill, ts).otherwise(F.col("s.updated_at")).alias("updated_at"),
     )
-    inserted = batch.join(hits.select("name"), "name", "left_anti").select(
+    inserted = new_rows.select(
         "name",
         F.col("new_team").alias("team"),
         F.lit(None).cast("string").alias("product"),
@@ -207,7 +208,7 @@ def merge_repositories(stored: DataFrame, deployed: DataFrame, teams: DataFrame,
         ts.alias("created_at"),
         ts.alias("updated_at"),
     )
-    return untouched.select(*cols).unionByName(updated).unionByName(inserted)
+    return updated.unionByName(inserted)
 
 
 def merge_daily_metrics(stored: DataFrame, deployments: DataFrame, as_of, whole_days: bool = False) -> DataFrame:
@@ -228,15 +229,13 @@ def merge_daily_metrics(stored: DataFrame, deployments: DataFrame, as_of, whole_
     groups = daily_deployment_metrics(recent).withColumnRenamed("environment", "_env")
     keyed = stored.withColumn("_env", fold("environment"))
     keys = ["date", "repository", "_env"]
-    hits, untouched = _split(keyed, groups.select(*keys), keys)
-    cols = ["date", "repository", "environment", "total_deployments", "successful_deployments", "failed_deployments", "calculated_at"]
-    updated = hits.alias("s").join(groups.alias("g"), keys).select(
-        "date", "repository", F.col("s.environment").alias("environment"),
-        F.col("g.total_deployments"), F.col("g.successful_deployments"), F.col("g.failed_deployments"),
-        ts.alias("calculated_at"),
-    )
-    inserted = groups.join(hits.select(*keys), keys, "left_anti").select(
-        "date", "repository", F.col("_env").alias("environment"),
-        "total_deployments", "successful_deployments", "failed_deployments", ts.alias("calculated_at"),
+    both, new_rows = _matched(keyed, groups, keys)
+    counts = ["total_deployments", "successful_deployments", "failed_deployments"]
+    refreshed = F.col("b.total_deployments").isNotNull()
+    updated = both.select(
+        *[F.col(f"s.{c}").alias(c) for c in ("date", "repository", "environment")],
+        *[F.when(refreshed, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in counts],
+        F.when(refreshed, ts).otherwise(F.col("s.calculated_at")).alias("calculated_at"),
     )
-    return untouched.select(*cols).unionByName(updated.select(*cols)).unionByName(inserted.select(*cols))
+    inserted = new_rows.select("date", "repository", F.col("_env").alias("environment"), *counts, ts.alias("calculated_at"))
+    return updated.unionByName(inserted)

@@ -9,13 +9,15 @@ deployment time; restore time by incident creation.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import tiers
-from cadence.functions.text import fold, fold_ws, status_in, status_is
+from cadence.functions.text import fold, fold_ws, is_production, status_in, status_is
 from cadence.functions.timeutil import minutes_between, utc_date, week_start
 from cadence.operators import measures
 from cadence.operators.correlate import count_preceding_deployments, lead_time_pairs
@@ -404,12 +406,122 @@ def incident_timeline(incidents: DataFrame) -> DataFrame:
 
 def repository_owners(repositories: DataFrame) -> DataFrame:
     """(repository, team) pairs from the registry; a team text listing several
-    teams (joined with ``', '``) gives one row per team, and a repository
-    without a team gives a NULL team."""
-    return repositories.select(
-        F.col("name").alias("repository"),
-        F.explode_outer(F.split(F.col("team"), ", ")).alias("team"),
-    ).distinct()
+    teams (joined with ``', '``) gives one row per team, without blank ones, and
+    a repository without a team gives a NULL team."""
+    names = F.filter(F.split(F.col("team"), ", "), lambda name: F.trim(name) != "")
+    return repositories.select(F.col("name").alias("repository"), F.explode_outer(names).alias("team")).distinct()
+
+
+def _metric_rows(deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame) -> DataFrame:
+    """What the four metrics aggregate, one row per deployment, lead-time pair and incident.
+
+    ``repository`` and ``week`` say where a row counts. Deployments fill ``day``
+    and ``has_incident``, pairs ``lead_minutes`` and closed incidents
+    ``restore_minutes``; the rest is NULL, so one grouping serves all metrics.
+    """
+    closed = status_is("state", "closed") & F.col("closed_at").isNotNull()
+    flags = measures.flagged(deployments, incidents).select(
+        "repository", week_start("created_at").alias("week"), utc_date("created_at").alias("day"), "has_incident"
+    )
+    pairs = lead_time_pairs(pull_requests, deployments).select(
+        "repository", week_start("deployed_at").alias("week"), F.col("lead_time_minutes").alias("lead_minutes")
+    )
+    restores = incidents.select(
+        "repository", week_start("created_at").alias("week"), F.when(closed, minutes_between("created_at", "closed_at")).alias("restore_minutes")
+    )
+    rows = flags.unionByName(pairs, allowMissingColumns=True).unionByName(restores, allowMissingColumns=True)
+    return rows.where(F.col("week").isNotNull())
+
+
+def _four_metrics() -> list[Column]:
+    """Aggregates over :func:`_metric_rows`."""
+    deployments = F.count("has_incident")
+    return [
+        deployments.alias("deployments"),
+        F.try_divide(deployments.cast("double"), F.countDistinct("day").cast("double")).alias("daily_rate"),
+        _median_hours("lead_minutes").alias("median_lead_time_hours"),
+        F.try_divide(F.sum("has_incident").cast("double") * 100.0, deployments.cast("double")).alias("cfr_percent"),
+        _median_hours("restore_minutes").alias("median_mttr_hours"),
+    ]
+
+
+def weekly_team_scorecard(
+    deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame, repositories: DataFrame
+) -> DataFrame:
+    """The four metrics per owning team and calendar week.
+
+    A record counts for each team that owns its repository (a pair: the PR's
+    repository), or for the NULL team. Every team has all weeks from its first
+    to its last activity.
+    """
+    rows = _metric_rows(deployments, pull_requests, incidents).join(repository_owners(repositories), "repository", "left")
+    per_week = rows.groupBy("team", "week").agg(*_four_metrics())
+    weeks = per_week.groupBy(F.col("team").alias("_team")).agg(
+        F.explode(F.sequence(F.min("week"), F.max("week"), F.expr("INTERVAL 7 DAYS"))).alias("_week")
+    )
+    same = F.col("_team").eqNullSafe(F.col("team")) & (F.col("_week") == F.col("week"))
+    return weeks.join(per_week, same, "left").select(
+        F.col("_team").alias("team"), F.col("_week").alias("week"), F.coalesce("deployments", F.lit(0)).cast("long").alias("deployments"),
+        "daily_rate", "median_lead_time_hours", "cfr_percent", "median_mttr_hours",
+    )
+
+
+def executive_dashboard(sliced: dict[str, DataFrame], dates: tuple[str, str]) -> DataFrame:
+    """The four metrics and tiers of a sliced selection, in total and for each week that touches ``dates``.
+
+    ``sliced`` holds the facts that the shared slicers left. The frequency tier
+    judges deployments per selected calendar day; a week cut by the selection
+    has fewer than seven.
+    """
+    rows = _metric_rows(sliced["deployments"], sliced["pull_requests"], sliced["incidents"])
+    period = F.when(F.grouping("week") == 1, F.lit("total")).otherwise(F.col("week").cast("string"))
+    found = rows.rollup("week").agg(period.alias("_period"), *_four_metrics()).drop("week")
+
+    first, last = (dt.date.fromisoformat(day) for day in dates)
+    days = Counter(day - dt.timedelta(days=day.weekday()) for day in (first + dt.timedelta(days=n) for n in range((last - first).days + 1)))
+    spans = {"total": sum(days.values())} | {monday.isoformat(): n for monday, n in days.items()}
+    calendar = F.array(*[F.struct(F.lit(name).alias("period"), F.lit(float(n)).alias("days")) for name, n in spans.items()])
+    periods = rows.sparkSession.range(1).select(F.inline(calendar))
+
+    per_day = F.when(F.col("deployments") > 0, F.col("deployments").cast("double") / F.col("days"))
+    return periods.join(found, F.col("period") == F.col("_period"), "left").select(
+        "period",
+        F.coalesce("deployments", F.lit(0)).cast("long").alias("deployments"),
+        "daily_rate",
+        tiers.frequency_tier(per_day).alias("frequency_tier"),
+        "median_lead_time_hours",
+        tiers.lead_time_tier("median_lead_time_hours").alias("lead_time_tier"),
+        "cfr_percent",
+        tiers.cfr_tier("cfr_percent").alias("cfr_tier"),
+        "median_mttr_hours",
+        tiers.mttr_tier("median_mttr_hours").alias("mttr_tier"),
+    )
+
+
+def delivery_stages(pull_requests: DataFrame, deployments: DataFrame) -> DataFrame:
+    """Median hours that merged PRs spend in coding, review and waiting for production, per repository.
+
+    A PR is released by the earliest successful production deployment of its
+    merge commit, in any repository. Each median covers the PRs that have both
+    of its times.
+    """
+    released = (
+        deployments.where(is_production("environment") & status_is("status", "SUCCESS") & F.col("commit_sha").isNotNull())
+        .groupBy("commit_sha").agg(F.min("created_at").alias("released_at"))
+    )
+    p = pull_requests.select("repository", "merge_commit_sha", "first_commit_date", "created_at", "merged_at")
+    started = F.coalesce("first_commit_date", "created_at")
+    timed = p.join(released, F.col("merge_commit_sha") == F.col("commit_sha"), "left").select(
+        "repository", "released_at",
+        minutes_between("first_commit_date", "created_at").alias("coding"),
+        minutes_between("created_at", "merged_at").alias("review"),
+        minutes_between("merged_at", "released_at").alias("release"),
+        minutes_between(started, "released_at").alias("total"),
+    )
+    return timed.groupBy("repository").agg(
+        F.count(F.lit(1)).alias("prs"), F.count("released_at").alias("released_prs"),
+        *[_median_hours(stage).alias(f"{stage}_hours") for stage in ("coding", "review", "release", "total")],
+    )
 
 
 def team_scorecard(

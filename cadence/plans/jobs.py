@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.functions.timeutil import instant
-from cadence.operators import correlate, filters, measures, merge, normalize, quality, reports, summaries
+from cadence.operators import correlate, filters, history, measures, merge, normalize, quality, reports, summaries
 from cadence.plans import collectors, publish
 from cadence.session import scratch_path
 from cadence.sources import pages as page_scans
@@ -282,6 +282,40 @@ def team_scorecard(spark, root):
     return reports.team_scorecard(*_facts(spark, root), _t(spark, root, "repositories"))
 
 
+def weekly_team_scorecard(spark, root):
+    return reports.weekly_team_scorecard(*_facts(spark, root), _t(spark, root, "repositories"))
+
+
+def executive_dashboard(
+    spark, root, dates=("2026-09-01", "2026-11-30"), repositories=(), environments=("production",), products=("checkout", "payments api")
+):
+    sliced = filters.apply_slicers(
+        *_facts(spark, root), dates=dates, repositories=list(repositories), environments=list(environments), products=list(products)
+    )
+    return reports.executive_dashboard(sliced, dates)
+
+
+def delivery_stages(spark, root):
+    return reports.delivery_stages(_t(spark, root, "pull_requests"), _t(spark, root, "deployments"))
+
+
+def status_history(spark, root):
+    return history.status_history(_t(spark, root, "deployment_pages"), _t(spark, root, "issue_pages"))
+
+
+def audit_stored_records(spark, root, base_branch="main"):
+    """Stored deployments, PRs and incidents that are missing or outdated against the landed feeds."""
+    deployments = normalize.normalize_deployments(_t(spark, root, "deployment_pages"), with_order=True).where("commit_sha is not null")
+    merged = filters.filter_merged_prs(normalize.normalize_pull_requests(_t(spark, root, "pull_request_pages"), with_order=True), base_branch)
+    incidents = filters.filter_incident_labels(normalize.incident_rows(_t(spark, root, "issue_pages"), with_order=True))
+    d, p, i = _facts(spark, root)
+    return (
+        history.stale_records(d, deployments, "deployment", ["deployment_id"], "status")
+        .unionByName(history.stale_records(p, merged, "pull_request", ["repository", "pr_number"], "merge_commit_sha"))
+        .unionByName(history.stale_records(i, incidents, "incident", ["repository", "issue_number"], "state"))
+    )
+
+
 # --------------------------------------------------------------------------
 # Filters and slicers
 # --------------------------------------------------------------------------

@@ -44,3 +44,15 @@ def test_projection_is_pruned(spark):
 def test_window_join_uses_bucket_keys(spark):
     text = plan_text(jobs.cfr_analysis(spark, compare.data_root("sf0.001")), "simple")
     assert "_bucket" in text and "repository" in text
+
+
+def test_merge_moves_no_stored_row_for_a_small_batch(spark):
+    from cadence.operators import merge
+    from cadence.sources.tables import read_table
+
+    stored = read_table(spark, compare.data_root("sf0.001"), "pull_requests")
+    batch = stored.limit(5).selectExpr("*", "1L as page_id", "0 as repo_pos", "0 as node_pos")
+    merged = merge.merge_pull_requests(stored, batch)
+    merged.collect()
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan.split("== Initial Plan ==")[0]
