@@ -52,27 +52,18 @@ def _partition_column(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
     return df, []
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    name: str,
-    mode: str = "errorifexists",
-    files_per_partition: int = 1,
-) -> None:
+def write_table(df: DataFrame, path: str, name: str, mode: str = "errorifexists") -> None:
     """Write a stored table as Parquet, partitioned by its date column.
 
     Fact tables are partitioned by ``created_date`` (the UTC date of the
     immutable ``created_at``) so date-sliced queries and merges prune whole
-    folders. Rows are first shuffled on (date, salt), so each date is written
-    by ``files_per_partition`` tasks: file counts stay bounded no matter how
-    many input partitions there are, and one busy date is still spread over
-    several writers. Raise ``files_per_partition`` with the data volume
-    (roughly one per 128 MB of a day's data).
+    folders. Rows are brought together by date and rebalanced: adaptive
+    execution splits a large date over several writers and joins small ones,
+    by size, so neither file counts nor one busy date grow out of hand.
     """
     out, partition_by = _partition_column(df, name)
     if partition_by:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-        out = out.repartition(*[F.col(c) for c in partition_by], salt)
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by])
         writer = out.write.mode(mode).partitionBy(*partition_by)
     else:
         writer = out.write.mode(mode)

@@ -18,11 +18,14 @@ def cols(name):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_apply_changes_equals_merged_table(spark, tmp_path, scale):
     root = compare.data_root(scale)
-    t = lambda n: read_table(spark, root, n)
+
+    def t(name):
+        return read_table(spark, root, name)
+
     as_of = jobs.DEFAULT_AS_OF
 
     prs_dir = str(tmp_path / "pull_requests")
-    write_table(t("pull_requests"), prs_dir, "pull_requests", files_per_partition=2)
+    write_table(t("pull_requests"), prs_dir, "pull_requests")
     result = collectors.collect_pull_requests(t("pull_request_pages"), t("pull_requests"), t("deployments"), as_of)
     collectors.apply_changes(spark, prs_dir, result.changes, "pull_requests")
     got = compare.spark_rows(collectors.read_current(spark, prs_dir, "pull_requests"))
