@@ -24,8 +24,6 @@ MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 #: A band reaches so many quartile distances, and at least so far, beyond the quartiles.
 FENCE = 2.5
 LEAST_REACH = {"chars_per_token": 0.13, "byte_share": 0.03, "token_entropy": 0.9}
-#: Languages with fewer texts are held against the band of all texts.
-LEAST_TEXTS = 200
 #: The plain rules: fewer words, or a greater share of repeated words, reject a text.
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -114,20 +112,19 @@ def measure_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def language_bands(measured: DataFrame) -> DataFrame:
-    """The band of each measure for every language, and for all texts (``every`` is true), from all rows given.
+    """The band of each measure for every language, from all rows given.
 
     Texts with equal measures count once, so that many copies of one text do not narrow a band.
     """
-    quartiles = measured.select("lang", *MEASURES).distinct().rollup("lang").agg(
-        F.grouping("lang").alias("every"), F.count(F.lit(1)).alias("texts"),
-        *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES],
+    quartiles = measured.select("lang", *MEASURES).distinct().groupBy("lang").agg(
+        *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES]
     )
     bounds = []
     for m in MEASURES:
         low, high = F.get(m, 0), F.get(m, 1)
         reach = F.greatest((high - low) * FENCE, F.lit(LEAST_REACH[m]))
         bounds.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(m))
-    return quartiles.select("lang", (F.col("every") == 1).alias("every"), "texts", *bounds)
+    return quartiles.select("lang", *bounds)
 
 
 def apply_quality_rules(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -135,21 +132,17 @@ def apply_quality_rules(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept and the three measures, one row per input
-    row. Bands come from the texts that pass the plain rules. A null language
-    is a language of its own. An empty table gives an empty result.
+    row. Bands come from the texts that pass the plain rules, and every language
+    has its own, however few its texts. A null language is a language of its
+    own. An empty table gives an empty result.
     """
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     measured = stored(measure_documents(documents, tokenizer).withColumn("base_failed", base_failed), "fertility")
     bands = stored(language_bands(measured.where(~F.col("base_failed"))), "fertility-bands")
-    own = bands.where(~F.col("every") & (F.col("texts") >= LEAST_TEXTS)).select(
-        F.col("lang").alias("of_lang"), *[F.col(m).alias(f"own_{m}") for m in MEASURES]
-    )
-    every = bands.where("every").select(*[F.col(m).alias(f"all_{m}") for m in MEASURES]).first()
+    own = bands.select(F.col("lang").alias("of_lang"), *[F.col(m).alias(f"own_{m}") for m in MEASURES])
     inside = F.lit(True)
-    for m in MEASURES if every else ():
-        band = every[f"all_{m}"]
-        low, high = F.coalesce(f"own_{m}.low", F.lit(band["low"])), F.coalesce(f"own_{m}.high", F.lit(band["high"]))
-        inside = inside & F.col(m).between(low, high)
+    for m in MEASURES:
+        inside = inside & F.col(m).between(F.col(f"own_{m}.low"), F.col(f"own_{m}.high"))
     return measured.join(own, F.col("lang").eqNullSafe(F.col("of_lang")), "left").select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & inside).alias("kept"), *MEASURES
     )
