@@ -37,7 +37,8 @@ class CharacterClass:
     bits: float
 
 
-#: Candidates must mix letters and digits; words and numbers alone do not.
+#: Candidates must mix letters and digits; words and numbers alone do not. Strings
+#: with letters of one case are runs without punctuation, so that slugs stay out.
 CLASSES = (
     CharacterClass(
         "entropy_hex", "(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{20,}(?![0-9A-Za-z])",
@@ -48,6 +49,14 @@ CLASSES = (
         "(?<![0-9A-Za-z+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9A-Z+/_-]*[a-z])(?=[0-9a-z+/_-]*[A-Z])[0-9A-Za-z+/_-]{20,}",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 20, 3.9,
     ),
+    CharacterClass(
+        "entropy_lower", "(?<![0-9A-Za-z])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{20,}(?![0-9A-Za-z])",
+        "0123456789abcdefghijklmnopqrstuvwxyz", 20, 3.6,
+    ),
+    CharacterClass(
+        "entropy_upper", "(?<![0-9A-Za-z])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[0-9A-Z]{20,}(?![0-9A-Za-z])",
+        "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 20, 3.5,
+    ),
 )
 #: Strings that look random but aren't secret: identifiers, checksums with their name, examples and paths.
 ALLOWED = (
