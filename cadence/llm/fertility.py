@@ -47,7 +47,12 @@ def repeated_words(codes: np.ndarray) -> int:
     if len(codes) < 4:
         return 0
     wide = codes.astype("int64")
-    windows = (wide[:-2] << 42) | (wide[1:-1] << 21) | wide[2:]
+    bits = 21
+    pairs = (wide[:-1] << bits) | wide[1:]
+    if wide.max() >> bits:  # three such codes don't fit into one number, a numbered pair and a code do
+        bits = 32
+        pairs = np.unique((wide[:-1] << bits) | wide[1:], return_inverse=True)[1]
+    windows = (pairs[:-1] << bits) | wide[2:]
     order = np.argsort(windows, kind="stable")
     same = windows[order][1:] == windows[order][:-1]
     found = np.zeros(len(windows), bool)
