@@ -4,9 +4,11 @@ Sum-of-squares packing keeps a count of open sequences for every residual gap.
 A piece goes where the sum of the squared counts becomes smallest afterwards,
 which keeps gaps of all sizes in stock, so that later pieces find an exact fit.
 
-Pieces are packed in parallel blocks. Sequences that a block leaves open are
-emptied, and their pieces meet those of other blocks in the next level, until
-one last block is left. Only open sequences move on, so that block stays small.
+Pieces are packed in parallel blocks of bounded size. Sequences that a block
+leaves open are emptied, and their pieces are dealt to new blocks in the next
+level, until one block holds them all. Where many pieces fit no other, as those
+longer than half a sequence, another level closes few sequences; then the open
+ones are final as they are.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ from cadence.llm.support import stored, text_or_empty
 from cadence.llm.vocabulary import load_vocabulary, text_slices
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: Pieces that one task packs, and blocks whose open sequences meet in one.
+#: Pieces that one task packs.
 BLOCK_PIECES = 50_000
-TREE_WIDTH = 16
+#: A level that leaves a greater share of its pieces in open sequences is the last.
+MOST_LEFT_OPEN = 0.8
 
 
 def _cut_texts(tokenizer: str, capacity: int, end_id: int):
@@ -101,7 +104,7 @@ def _pack_block(capacity: int, level: int):
         sequence, offset = sum_of_squares_packing(rows["length"].to_numpy(), capacity)
         filled = np.bincount(sequence, rows["length"])[sequence]
         # Level, block and number make the id of a sequence unique.
-        number = (np.int64(level) << 58) | (np.int64(key[0]) << 26) | sequence
+        number = (np.int64(level) << 52) | (np.int64(key[0]) << 26) | sequence
         return rows.assign(sequence_id=number, offset=offset, closed=filled == capacity)
 
     return pack
@@ -114,21 +117,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         "row_id", (-F.col("row_id") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     rest = numbered.where(F.col("length") < capacity)
-    blocks = max(1, -(-rest.count() // BLOCK_PIECES))
-    draw = F.xxhash64("row_id")
-    open_rows = rest.select("row_id", "length", draw.alias("draw"), F.pmod(draw, F.lit(blocks)).alias("block"))
+    open_rows, n_open = rest.select("row_id", "length", F.xxhash64("row_id").alias("draw")), rest.count()
     placed, level = [full], 0
     while True:
+        blocks = max(1, -(-n_open // BLOCK_PIECES))
+        open_rows = open_rows.withColumn("block", F.pmod(F.xxhash64("draw", F.lit(level)), F.lit(blocks).cast("long")))
         schema = f"{_ddl(open_rows)}, sequence_id long, offset long, closed boolean"
         packed = stored(open_rows.groupBy("block").applyInPandas(_pack_block(capacity, level), schema), "pack-level")
-        done = packed if blocks == 1 else packed.where("closed")
-        placed.append(done.select("row_id", "sequence_id", "offset"))
-        if blocks == 1:
+        before, n_open = n_open, packed.where(~F.col("closed")).count() if blocks > 1 else 0
+        last = n_open == 0 or n_open > MOST_LEFT_OPEN * before
+        placed.append((packed if last else packed.where("closed")).select("row_id", "sequence_id", "offset"))
+        if last:
             break
-        open_rows = packed.where(~F.col("closed")).select(
-            "row_id", "length", "draw", F.floor(F.col("block") / TREE_WIDTH).alias("block")
-        )
-        blocks, level = -(-blocks // TREE_WIDTH), level + 1
+        open_rows, level = packed.where(~F.col("closed")).select("row_id", "length", "draw"), level + 1
     places = placed[0]
     for more in placed[1:]:
         places = places.unionByName(more)
