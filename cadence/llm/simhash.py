@@ -131,7 +131,10 @@ def simhash_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents that name their group, with their columns unchanged."""
-    groups = simhash_groups(documents, shingle_words, max_bits)
-    names = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept")).distinct()
-    return documents.join(names, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
+    """One row of each group, with its columns unchanged: the least doc_id, null last; of equal ids, any one row."""
+    numbered = stored(documents.withColumn("__row", F.monotonically_increasing_id()), "near-copies")
+    groups = simhash_groups(numbered.select(F.col("__row").alias("doc_id"), "text"), shingle_words, max_bits)
+    members = groups.select(F.col("doc_id").alias("__row"), "component_id").join(numbered.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("doc_id"), "__row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first.__row").alias("__row"))
+    return numbered.join(kept, "__row", "left_semi").select(*documents.columns)
