@@ -23,7 +23,7 @@ from cadence.llm.support import stored, text_or_empty
 
 NGRAM_SIZES = (4, 5, 6)
 FEATURE_BITS = 20
-#: Labelled texts to learn from; of more, a sample of this expected size is drawn by a hash.
+#: Distinct labelled texts to learn from; of more, a sample of this expected size is drawn by a hash.
 TRAINING_TEXTS = 40_000
 #: A feature needs this many texts and this absolute log ratio, and only so many are kept.
 MIN_TEXTS = 4
@@ -72,8 +72,8 @@ class ToxicityModel:
 def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = np.zeros((2, 1 << FEATURE_BITS), "int64")
     for rows in batches:
-        for text, label in zip(rows["text"], rows["label"], strict=True):
-            counts[label][ngram_features(text)] += 1  # once for each text: numpy adds a repeated index once
+        for text, label, copies in zip(rows["text"], rows["label"], rows["copies"], strict=True):
+            counts[label][ngram_features(text)] += copies  # once for each text: numpy adds a repeated index once
     seen = np.flatnonzero(counts.sum(axis=0))
     yield pd.DataFrame({"feature": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
@@ -81,13 +81,16 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from rows with a ``text`` and a ``label`` of 0 or 1; rows with a null label are left out.
 
-    Both labels must occur. The sample and the fit depend on the rows alone.
+    Both labels must occur. Copies of a text are one row that weighs as much as
+    all of them. The sample and the fit depend on the rows alone.
     """
     rows = labelled.where("label in (0, 1)").select(text_or_empty().alias("text"), F.col("label").cast("int").alias("label"))
-    share = min(1.0, TRAINING_TEXTS / max(1, rows.count()))
+    texts = rows.select(F.xxhash64("text").alias("text")).distinct().count()
+    share = min(1.0, TRAINING_TEXTS / max(1, texts))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(share * 1_000_000)
-    rows = stored(rows.where(drawn).repartition(F.xxhash64("text")), "toxicity-training")
-    totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    copies = rows.where(drawn).groupBy("text", "label").agg(F.count(F.lit(1)).alias("copies"))
+    rows = stored(copies.repartition(F.xxhash64("text")), "toxicity-training")
+    totals = {r["label"]: r["copies"] for r in rows.groupBy("label").agg(F.sum("copies").alias("copies")).collect()}
     if set(totals) != {0, 1}:
         raise ValueError("both toxic and clean labelled texts are needed")
 
@@ -113,8 +116,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         at = unfitted.known(text)
         return Vectors.sparse(len(features), at, ratios[at])
 
-    vectors = stored(rows.select("label", scaled("text").alias("features")), "toxicity-features")
-    fitted = LogisticRegression(labelCol="label", regParam=1e-3, standardization=False, maxIter=60).fit(vectors)
+    vectors = stored(rows.select("label", "copies", scaled("text").alias("features")), "toxicity-features")
+    fitted = LogisticRegression(labelCol="label", weightCol="copies", regParam=1e-3, standardization=False, maxIter=60).fit(vectors)
     return ToxicityModel(features, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
