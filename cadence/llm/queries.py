@@ -19,6 +19,7 @@ from cadence.llm.simhash import simhash_groups
 from cadence.llm.tokencounts import count_tokens
 from cadence.llm.toxicity import score_documents
 from cadence.llm.vocabulary import vocabulary_path
+from cadence.llm.warc import archived_pages, write_archives
 from cadence.session import let_workers_import, scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -81,3 +82,10 @@ def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def near_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: shingles of 3 words, at most 3 bits apart."""
     return simhash_groups(read(spark, root, "documents"), shingle_words=3, max_bits=3)
+
+
+def page_archives(spark: SparkSession, root: str, archives: str | None = None) -> DataFrame:
+    """All pages written to web archives in the new folder ``archives`` and read back, one row per record."""
+    archives = archives or scratch_path(spark, "web-archives")
+    write_archives(read(spark, root, "pages"), archives)
+    return archived_pages(spark, archives)
