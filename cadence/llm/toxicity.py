@@ -69,6 +69,10 @@ class ToxicityModel:
         return float(1.0 / (1.0 + np.exp(-np.clip(total, -500, 500))))
 
 
+def text_key() -> Column:
+    return F.xxhash64(text_or_empty())
+
+
 def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = np.zeros((2, 1 << FEATURE_BITS), "int64")
     for rows in batches:
@@ -81,18 +85,22 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from rows with a ``text`` and a ``label`` of 0 or 1; rows with a null label are left out.
 
-    Both labels must occur. Copies of a text are one row that weighs as much as
-    all of them. The sample and the fit depend on the rows alone.
+    Copies of a text are one row that weighs as much as all of them. The sample
+    and the fit depend on the rows alone. If all rows have one label, every text
+    gets it; without rows, every text is clean. A column ``text_key`` with the
+    text's hash, if there is one, lets the texts be counted without being moved.
     """
-    rows = labelled.where("label in (0, 1)").select(text_or_empty().alias("text"), F.col("label").cast("int").alias("label"))
-    texts = rows.select(F.xxhash64("text").alias("text")).distinct().count()
+    if "text_key" not in labelled.columns:
+        labelled = labelled.withColumn("text_key", text_key())
+    rows = labelled.where("label in (0, 1)").select(text_or_empty().alias("text"), "text_key", F.col("label").cast("int").alias("label"))
+    texts = rows.select("text_key").distinct().count()
     share = min(1.0, TRAINING_TEXTS / max(1, texts))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(share * 1_000_000)
+    drawn = F.pmod("text_key", F.lit(1_000_000)) < F.lit(share * 1_000_000)
     copies = rows.where(drawn).groupBy("text", "label").agg(F.count(F.lit(1)).alias("copies"))
     rows = stored(copies.repartition(F.xxhash64("text")), "toxicity-training")
     totals = {r["label"]: r["copies"] for r in rows.groupBy("label").agg(F.sum("copies").alias("copies")).collect()}
     if set(totals) != {0, 1}:
-        raise ValueError("both toxic and clean labelled texts are needed")
+        return ToxicityModel(np.zeros(0, "int64"), np.zeros(0), np.zeros(0), 500.0 if 1 in totals else -500.0)
 
     toxic = (F.col("toxic") + 1) / F.lit(totals[1] + 2)
     clean = (F.col("clean") + 1) / F.lit(totals[0] + 2)
@@ -138,14 +146,14 @@ def is_held_out(doc_id: Column, folds: int = 5) -> Column:
 def fit_on_documents(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labelled documents that aren't held out."""
     known = labels.where(~is_held_out(F.col("doc_id"))).select(F.col("doc_id").alias("of_doc"), F.col("toxic").alias("label"))
-    return fit_toxicity(documents.select("doc_id", "text").join(known, F.col("doc_id") == F.col("of_doc")))
+    return fit_toxicity(documents.select("doc_id", "text", text_key().alias("text_key")).join(known, F.col("doc_id") == F.col("of_doc")))
 
 
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score all documents: doc_id, held_out, score, predicted (1 from a score of 0.5).
 
     One row per input row; other columns are ignored. An empty table gives an
-    empty result as long as there is something to learn from.
+    empty result.
     """
     model = fit_on_documents(documents, labels)
     scored = documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), toxicity_score(model, F.col("text")).alias("score"))
