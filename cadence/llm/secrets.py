@@ -22,6 +22,8 @@ from cadence.llm.support import text_or_empty
 #: Known forms, in the order in which spans with equal starts are listed.
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGNED_VALUE_LENGTH = 8
+#: Matches that are collected before they are set aside.
+MATCH_BLOCK = 200
 ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 HEX_KEY = "[0-9a-f]{32,}"
 
@@ -72,21 +74,30 @@ def _found(text: Column, pattern: str) -> Column:
     """All matches of a pattern as (start, value), in code points.
 
     The gaps between the matches are what a split leaves; a running total over
-    gaps and matches gives the starts.
+    gaps and matches gives the starts. Matches are collected in blocks, as
+    adding one to an array copies the array.
     """
     gaps = F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast("array<struct<start:int,value:string>>")
-    zero = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    zero = F.struct(F.lit(0).alias("at"), none.alias("found"), F.array().cast("array<array<struct<start:int,value:string>>>").alias("blocks"))
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         match = F.struct(start.alias("start"), pair["value"].alias("value"))
-        return F.struct((start + F.length(pair["value"])).alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
+        full = F.size(state["found"]) == MATCH_BLOCK
+        return F.struct(
+            (start + F.length(pair["value"])).alias("at"),
+            F.when(full, F.array(match)).otherwise(F.concat(state["found"], F.array(match))).alias("found"),
+            F.when(full, F.concat(state["blocks"], F.array(state["found"]))).otherwise(state["blocks"]).alias("blocks"),
+        )
+
+    def whole(state: Column) -> Column:
+        return F.flatten(F.concat(state["blocks"], F.array(state["found"])))
 
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(values)).alias("gap"), values.alias("value"))
     pairs = pairs.cast("array<struct<gap:string,value:string>>")
-    return F.when(text.rlike(pattern), F.aggregate(pairs, zero, step, lambda state: state["found"])).otherwise(none)
+    return F.when(text.rlike(pattern), F.aggregate(pairs, zero, step, whole)).otherwise(none)
 
 
 def _spans(kind: str, rank: int, matches: Column) -> Column:
