@@ -2,8 +2,8 @@
 
 Vectors are scaled to length one and turned to their principal components, so
 the leading dimensions carry most of every product. Vectors with a cosine of at
-least t are at most sqrt(2 - 2t) apart, also in the first component alone; bands
-of that width meet only their neighbours. Two tiles of vectors are compared by
+least t are at most sqrt(2 - 2t) apart, also in each component alone; cells of
+that width in the first two components meet only their neighbours. Two tiles of vectors are compared by
 adding up the leading dimensions first. What the other dimensions can still add
 is bounded by the product of the remaining norms, and pairs that cannot reach
 the threshold are dropped.
@@ -27,6 +27,8 @@ THRESHOLD = 0.95
 BLOCK_ROWS = 8_000
 TILE_ROWS = 500
 LEADING = (8, 24)
+#: Bands of the second component take numbers next to each other, those of the first this far apart.
+ROW = 1 << 24
 #: Slack for rounding when a bound is held against the threshold.
 ROUNDING = 1e-9
 
@@ -96,7 +98,7 @@ def _turn(components: np.ndarray, width: float):
             turned = _unit_vectors(rows) @ components
             yield pd.DataFrame({
                 "node": rows["node"], "copies": rows["copies"],
-                "band": np.floor(turned[:, 0] / width).astype("int64"),
+                "band": np.floor(turned[:, 0] / width).astype("int64") * ROW + np.floor(turned[:, 1 % turned.shape[1]] / width).astype("int64"),
                 "vector": [v.tobytes() for v in turned],
             })
 
@@ -151,9 +153,9 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     width = math.sqrt(max(2 - 2 * threshold, 1e-6)) * (1 + 1e-9)
     turned = stored(distinct.mapInPandas(_turn(components, width), "node long, copies long, band long, vector binary"), "vectors-turned")
 
-    meets = F.explode(F.array(F.struct(F.lit(0).alias("up"), F.lit(True).alias("home")), F.struct(F.lit(1).alias("up"), F.lit(False).alias("home"))))
+    meets = F.explode(F.array(*[F.struct(F.lit(up).alias("up"), F.lit(up == 0).alias("home")) for up in (0, 1, ROW - 1, ROW, ROW + 1)]))
     banded = turned.withColumn("at", meets).select("node", "copies", "vector", (F.col("band") + F.col("at.up")).alias("band"), "at.home")
-    parts = dealt_by_part(split_groups(banded, ["band"], "node", BLOCK_ROWS), ["band"])
+    parts = dealt_by_part(split_groups(banded, ["band"], "node", BLOCK_ROWS, home="home"), ["band"])
     linked = stored(parts.mapInPandas(_compare_tiles(threshold), "a long, b long, links long"), "vector-links")
 
     n_links = linked.groupBy(F.col("a").alias("linked_node")).agg(F.sum("links").alias("links"))
