@@ -3,12 +3,14 @@
 A fingerprint holds, for each of 64 bits, whether most of the text's shingle
 hashes have it set. Similar texts differ in few bits.
 
-Fingerprints are embedded as bit counts of 32 segments of two bits. The
-Manhattan distance of two embeddings is never above the number of bits in which
-the fingerprints differ. If at most three bits differ, one half of the segments
-differs by at most one count. So the cells of a grid are the embeddings of a
-half: each fingerprint is at home in two cells and visits those one count up.
-Rows that meet in a cell are within the bound and are then compared exactly.
+Fingerprints are embedded as bit counts of segments, in each half four of two
+bits and 24 of one. The Manhattan distance of two embeddings is never above the
+number of bits in which the fingerprints differ. If at most three bits differ,
+one half of the segments differs by at most one count. So the cells of a grid
+are the embeddings of a half: each fingerprint is at home in two cells and
+visits those one count up. Rows that meet in a cell where one is at home are
+within the bound and are then compared exactly. Wider segments would make fewer
+cells but bring more strangers together.
 """
 
 from __future__ import annotations
@@ -65,12 +67,15 @@ def fingerprint_documents(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 def _cells(bits: Column, half: int) -> Column:
     """Cells of one half of a fingerprint: its home, and those one count up.
 
-    A cell is the bit counts of 16 segments, each in two bits of a long.
+    A cell is the bit counts of the half's segments: the lowest eight bits hold
+    four counts of two bits each, the other bits are counts of themselves.
     """
     own = F.shiftrightunsigned(bits, 32 * half).bitwiseAND(F.lit(0xFFFFFFFF))
-    own = own - F.shiftrightunsigned(own, 1).bitwiseAND(F.lit(0x55555555))
-    segments = F.array(*[F.lit(1 << (2 * i)).cast("long") for i in range(16)])
-    room = F.filter(segments, lambda one: own.bitwiseAND(one * 3) < one * 2)
+    own = own - F.shiftrightunsigned(own, 1).bitwiseAND(F.lit(0x55))
+    pairs, singles = (F.array(*[F.lit(1 << i).cast("long") for i in places]) for places in (range(0, 8, 2), range(8, 32)))
+    room = F.concat(
+        F.filter(pairs, lambda one: own.bitwiseAND(one * 3) < one * 2), F.filter(singles, lambda one: own.bitwiseAND(one) == 0)
+    )
 
     def cell(place: Column, home: bool) -> Column:
         return F.struct(F.lit(half).alias("half"), place.alias("cell"), F.lit(home).alias("home"))
@@ -105,7 +110,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError("the grid finds fingerprints that differ in at most 3 bits")
     cells = prints.select("fingerprint", F.explode(F.concat(*[_cells(F.col("fingerprint"), half) for half in (0, 1)])).alias("at"))
     cells = cells.select("fingerprint", "at.half", "at.cell", "at.home")
-    parts = dealt_by_part(split_groups(cells, ["half", "cell"], "fingerprint", BLOCK_ROWS), ["half", "cell"])
+    parts = dealt_by_part(split_groups(cells, ["half", "cell"], "fingerprint", BLOCK_ROWS, home="home"), ["half", "cell"])
     return parts.mapInPandas(_link_cells(max_bits), "a long, b long")
 
 
