@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.functions.timeutil import instant
-from cadence.operators import correlate, filters, history, measures, merge, normalize, quality, reports, summaries
+from cadence.operators import asof, correlate, filters, history, measures, merge, normalize, quality, reports, summaries
 from cadence.plans import collectors, publish
 from cadence.session import scratch_path
 from cadence.sources import pages as page_scans
@@ -408,6 +408,23 @@ def constraint_violations(spark, root):
     )
 
 
+# --------------------------------------------------------------------------
+# Releases and what came of them
+# --------------------------------------------------------------------------
+
+
+def incident_triage(spark, root):
+    """For each incident, the production release that most likely caused it and the commit to roll back to."""
+    deployments, pull_requests, incidents = _facts(spark, root)
+    return asof.incident_triage(incidents, deployments, pull_requests)
+
+
+def rework_rate(spark, root):
+    """Share of production releases that were fixes of an incident, per repository and month."""
+    deployments, _, incidents = _facts(spark, root)
+    return asof.rework_rate(deployments, incidents)
+
+
 # --------------------------------------------------------------------------
 # Merges
 # --------------------------------------------------------------------------
