@@ -4,7 +4,7 @@ Each collector turns the pages landed since the last run into the new stored
 table, plus the side outputs the run must produce (quarantined pages,
 constraint violations, summaries, correlation counts, and for deployments the
 repository registry and the daily rollup). Everything is returned lazily in a
-:class:`CollectorResult`; :func:`write_result` persists it.
+:class:`CollectorResult`; :func:`store_results` persists it.
 """
 
 from __future__ import annotations
@@ -24,10 +24,13 @@ from cadence.operators import merge, quality, summaries
 from cadence.operators.filters import filter_environments, filter_merged_prs
 from cadence.operators.normalize import incident_rows, normalize_deployments, normalize_pull_requests
 from cadence.sources.pages import failed_pages
-from cadence.sources.tables import write_table
+from cadence.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+#: Outputs of a run that are kept as reports beside the tables.
+REPORTS = ("quarantined", "violations", "summary", "correlation")
+
 
 @dataclasses.dataclass
 class CollectorResult:
@@ -37,6 +40,7 @@ class CollectorResult:
     rows that are new or re-evaluated, which is all a run has to write.
     """
 
+    as_of: object
     table: DataFrame
     changes: DataFrame
     quarantined: DataFrame
@@ -46,9 +50,6 @@ class CollectorResult:
     repositories: DataFrame | None = None
     daily_metrics: DataFrame | None = None
 
-    def outputs(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in dataclasses.fields(self) if getattr(self, f.name) is not None}
-
 
 def _since(as_of, hours: float) -> dt.datetime:
     return instant(as_of) - dt.timedelta(hours=hours)
@@ -101,6 +102,7 @@ def collect_deployments(
     repos = merge.merge_repositories(repositories, obs.select("repository"), teams, as_of)
     metrics = merge.merge_daily_metrics(daily_metrics, table, as_of, whole_days=whole_days)
     return CollectorResult(
+        as_of=as_of,
         table=table,
         changes=changes,
         quarantined=failed_pages({"deployments": pages}),
@@ -126,6 +128,7 @@ def collect_pull_requests(
     kept = filter_merged_prs(obs, base_branch)
     table = merge.merge_pull_requests(pull_requests, kept)
     return CollectorResult(
+        as_of=as_of,
         table=table,
         changes=merge.merge_pull_requests(pull_requests, kept, changes_only=True),
         quarantined=failed_pages({"pull_requests": pages}),
@@ -149,6 +152,7 @@ def collect_incidents(
     obs = _materialize(obs, workdir, "observations")
     table = merge.merge_incidents(incidents, obs)
     return CollectorResult(
+        as_of=as_of,
         table=table,
         changes=merge.merge_incidents(incidents, obs, changes_only=True),
         quarantined=failed_pages({"issues": pages}),
@@ -158,94 +162,31 @@ def collect_incidents(
     )
 
 
-def write_result(result: CollectorResult, out_dir: str, table_name: str, max_workers: int = 4) -> dict[str, str]:
-    """Persist a run's outputs under ``out_dir`` (a new folder); returns the paths written.
+def store_results(store: TableStore, results: dict[str, CollectorResult]) -> None:
+    """Write the tables of one or more collector runs in one step, with their reports, and log the counts.
 
-    The stored table itself is not rewritten: only ``changes`` are written
-    (partitioned like the table), ready for :func:`apply_changes`. The side
-    outputs are small aggregates or row lists and are written as plain
-    Parquet; the repository registry and rollup are whole (small) tables.
-    """
-    from cadence.plans.concurrent import run_all
-
-    layout = {"changes": table_name, "repositories": "repositories", "daily_metrics": "deployment_metrics_daily"}
-    paths, actions = {}, {}
-    for name, df in result.outputs().items():
-        if name == "table":
-            continue
-        path = paths[name] = os.path.join(out_dir, name)
-        if name in layout:
-            actions[name] = lambda df=df, path=path, kind=layout[name]: write_table(df, path, kind, mode="errorifexists")
-        else:
-            actions[name] = lambda df=df, path=path: df.write.parquet(path)
-    run_all(actions, max_workers)
-    spark = result.table.sparkSession
-    counts = {
-        name: spark.read.schema(df.schema).parquet(paths[name]).count()
-        for name, df in result.outputs().items() if name in ("changes", "quarantined")
-    }
-    log.info("%s: %s; outputs in %s", table_name, ", ".join(f"{n} {name}" for name, n in counts.items()), out_dir)
-    return paths
-
-
-def store_table(result: CollectorResult, changes_path: str, table_dir: str, table_name: str, insert_only: bool = False) -> DataFrame:
-    """Bring the table in ``table_dir`` up to date with a run, and read it.
-
-    A missing table is written whole; an existing one gets the run's changes.
+    ``results`` is keyed by the table that each collector keeps. Quarantined
+    pages, violations, summaries and correlation counts go to the store's
+    reports.
     """
-    from cadence.sources.publish import _fs
-    from cadence.sources.schemas import TABLE_SCHEMAS
-
-    spark = result.table.sparkSession
-    fs, path = _fs(spark, table_dir)
-    if not fs.exists(path):
-        write_table(result.table, table_dir, table_name)
-    else:
-        changes = spark.read.schema(TABLE_SCHEMAS[table_name]).parquet(changes_path)
-        if not changes.isEmpty():
-            apply_changes(spark, table_dir, changes, table_name, insert_only)
-    return read_current(spark, table_dir, table_name)
-
-
-CHANGES = "_changes"
-
-
-def apply_changes(spark, table_dir: str, changes: DataFrame, table_name: str, insert_only: bool = False) -> str:
-    """Apply a run's changes to a table folder without rewriting or deleting anything.
-
-    Insert-only changes (new deployments) are appended to the table as new
-    files. Upserts are appended as a change set under
-    ``<table_dir>/_changes/run=<version>/`` (a folder Spark's file listing
-    skips when the table itself is read); :func:`read_current` folds the
-    base and the change sets, the latest run winning per key. Returns the
-    path written.
-    """
-    from cadence.sources.publish import new_version
-
-    if insert_only:
-        write_table(changes, table_dir, table_name, mode="append")
-        return table_dir
-    path = os.path.join(table_dir, CHANGES, f"run={new_version()}")
-    write_table(changes, path, table_name)
-    return path
-
-
-def read_current(spark, table_dir: str, table_name: str) -> DataFrame:
-    """The table as of its last applied run: base rows replaced by the latest change per key."""
-    from cadence.sources.schemas import TABLE_KEYS, TABLE_SCHEMAS
-    from cadence.sources.publish import _fs
-
-    cols = [f.name for f in TABLE_SCHEMAS[table_name].fields]
-    keys = TABLE_KEYS[table_name]
-    base = spark.read.parquet(table_dir).select(*cols)
-    fs, changes_dir = _fs(spark, os.path.join(table_dir, CHANGES))
-    if not fs.exists(changes_dir):
-        return base
-    runs = [st.getPath().getName() for st in fs.listStatus(changes_dir) if st.getPath().getName().startswith("run=")]
-    if not runs:
-        return base
-    changed = spark.read.option("basePath", os.path.join(table_dir, CHANGES)).parquet(
-        *[os.path.join(table_dir, CHANGES, r) for r in runs]
-    )
-    latest = changed.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("run")).alias("r")).select("r.*")
-    return base.join(latest.select(*keys), keys, "left_anti").select(*cols).unionByName(latest.select(*cols))
+    tables, reports = {}, {}
+    for name, result in results.items():
+        tables[name] = (result.table, result.changes)
+        if result.repositories is not None:
+            tables["repositories"] = (result.repositories, result.repositories)
+        if result.daily_metrics is not None:
+            refreshed = result.daily_metrics.where(F.col("calculated_at") == F.lit(instant(result.as_of)))
+            tables["deployment_metrics_daily"] = (result.daily_metrics, refreshed)
+        reports |= {f"{name}/{report}": df for report in REPORTS if (df := getattr(result, report)) is not None}
+    path = store.commit(tables, reports)
+    for name, df in reports.items():
+        log.info("%s: %s", name, logged_counts(store.spark.read.schema(df.schema).parquet(f"{path}/{name}"), name.rpartition("/")[2]))
+
+
+def logged_counts(report: DataFrame, kind: str) -> str:
+    """A report in a line: the overall counts of a summary, the counts of a correlation, or a number of rows."""
+    if kind == "summary":
+        return ", ".join(f"{row['dimension']} {row['count']}" for row in report.where("value IS NULL AND dimension NOT IN ('repository', 'status', 'state')").collect())
+    if kind == "correlation":
+        return ", ".join(f"{name} {n}" for name, n in report.first().asDict().items())
+    return f"{report.count()} rows"

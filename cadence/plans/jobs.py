@@ -19,7 +19,7 @@ from cadence.operators import asof, correlate, filters, history, measures, merge
 from cadence.plans import collectors, publish
 from cadence.session import scratch_path
 from cadence.sources import pages as page_scans
-from cadence.sources.publish import _fs
+from cadence.sources.store import TableStore
 from cadence.sources.tables import STORED_TABLES, read_table, table_path
 from cadence.sources.teams import scan_team_responses as _scan_teams
 from cadence.streaming import continuous, ingest
@@ -465,53 +465,70 @@ def repository_teams(spark, root):
 # --------------------------------------------------------------------------
 
 
-def _collected(spark, root, name, destination):
-    """The table that earlier runs keep in ``destination``; before the first, the stored one."""
-    if destination is not None:
-        fs, path = _fs(spark, table_path(destination, name))
-        if fs.exists(path):
-            return collectors.read_current(spark, table_path(destination, name), name)
-    return _t(spark, root, name)
+def _store(spark, root, destination) -> TableStore:
+    """The tables that runs keep in ``destination`` (by default a fresh folder), and before the first run those in ``root``."""
+    return TableStore(spark, destination or scratch_path(spark, "collected"), lambda name: _t(spark, root, name))
 
 
-def _store(result, out, name, destination, insert_only=False):
-    paths = collectors.write_result(result, out, name)
-    return collectors.store_table(result, paths["changes"], table_path(destination or out, name), name, insert_only)
+def _deployment_run(spark, root, store, as_of, environments=""):
+    return collectors.collect_deployments(
+        _t(spark, root, "deployment_pages"), _t(spark, root, "team_responses"), store.read("deployments"), store.read("repositories"),
+        store.read("deployment_metrics_daily"), as_of, environments=environments, workdir=scratch_path(spark, "collect-deployments"),
+    )
 
 
-def collect_deployments(spark, root, as_of=DEFAULT_AS_OF, environments="", destination=None):
-    """Collect landed deployments into the table kept in ``destination`` (by default a fresh folder)."""
-    out = scratch_path(spark, "collect-deployments")
-    result = collectors.collect_deployments(
-        _t(spark, root, "deployment_pages"),
-        _t(spark, root, "team_responses"),
-        _collected(spark, root, "deployments", destination),
-        _t(spark, root, "repositories"),
-        _t(spark, root, "deployment_metrics_daily"),
-        as_of,
-        environments=environments,
-        workdir=out,
+def _pull_request_run(spark, root, store, as_of, base_branch="main", deployments=None):
+    deployments = store.read("deployments") if deployments is None else deployments
+    return collectors.collect_pull_requests(
+        _t(spark, root, "pull_request_pages"), store.read("pull_requests"), deployments, as_of, base_branch,
+        workdir=scratch_path(spark, "collect-pull-requests"),
+    )
+
+
+def _incident_run(spark, root, store, as_of, deployments=None):
+    deployments = store.read("deployments") if deployments is None else deployments
+    return collectors.collect_incidents(
+        _t(spark, root, "issue_pages"), store.read("incidents"), deployments, as_of, workdir=scratch_path(spark, "collect-incidents")
     )
-    return _store(result, out, "deployments", destination, insert_only=True)
+
+
+def collect_deployments(spark, root, as_of=DEFAULT_AS_OF, environments="", destination=None):
+    """Collect landed deployments into the tables kept in ``destination``, with the registry and the daily rollup."""
+    store = _store(spark, root, destination)
+    collectors.store_results(store, {"deployments": _deployment_run(spark, root, store, as_of, environments)})
+    return store.read("deployments")
 
 
 def collect_pull_requests(spark, root, as_of=DEFAULT_AS_OF, base_branch="main", destination=None):
     """Collect landed pull requests into the table kept in ``destination``."""
-    out = scratch_path(spark, "collect-pull-requests")
-    result = collectors.collect_pull_requests(
-        _t(spark, root, "pull_request_pages"), _collected(spark, root, "pull_requests", destination), _t(spark, root, "deployments"), as_of, base_branch,
-        workdir=out,
-    )
-    return _store(result, out, "pull_requests", destination)
+    store = _store(spark, root, destination)
+    collectors.store_results(store, {"pull_requests": _pull_request_run(spark, root, store, as_of, base_branch)})
+    return store.read("pull_requests")
 
 
 def collect_incidents(spark, root, as_of=DEFAULT_AS_OF, destination=None):
     """Collect landed incidents into the table kept in ``destination``."""
-    out = scratch_path(spark, "collect-incidents")
-    result = collectors.collect_incidents(
-        _t(spark, root, "issue_pages"), _collected(spark, root, "incidents", destination), _t(spark, root, "deployments"), as_of, workdir=out
-    )
-    return _store(result, out, "incidents", destination)
+    store = _store(spark, root, destination)
+    collectors.store_results(store, {"incidents": _incident_run(spark, root, store, as_of)})
+    return store.read("incidents")
+
+
+def run_collection_cycle(spark, root, as_of=DEFAULT_AS_OF, period=DEFAULT_PERIOD, destination=None):
+    """Collect all three feeds in one step, then report each repository's delivery metrics from the new tables.
+
+    All tables in ``destination`` become visible together, so readers and the
+    metrics never mix old and new ones. A cycle that fails changes nothing
+    that they see, and one that is repeated changes nothing at all.
+    """
+    store = _store(spark, root, destination)
+    deployed = _deployment_run(spark, root, store, as_of)
+    collectors.store_results(store, {
+        "deployments": deployed,
+        "pull_requests": _pull_request_run(spark, root, store, as_of, deployments=deployed.table),
+        "incidents": _incident_run(spark, root, store, as_of, deployments=deployed.table),
+    })
+    facts = [store.read(name) for name in ("deployments", "pull_requests", "incidents")]
+    return reports.scorecard(*facts, period)
 
 
 def export_reporting_tables(spark, root, destination=None):

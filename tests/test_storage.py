@@ -1,50 +1,89 @@
-"""Incremental persistence: applying a run's changes to a table folder gives the merged table."""
+"""Stored tables kept by collector runs, exports and report refreshes."""
 
+import datetime as dt
+import glob
 import os
 
 import pytest
 
 import compare
-from cadence.plans import collectors, jobs, publish
+from cadence.oracles import load
+from cadence.plans import jobs, publish
 from cadence.sources.publish import latest_version, read_published
 from cadence.sources.schemas import TABLE_SCHEMAS
-from cadence.sources.tables import read_table, write_table
+from cadence.sources.store import TableStore
+from cadence.sources.tables import read_table
 
 
 def cols(name):
     return [f.name for f in TABLE_SCHEMAS[name].fields]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_apply_changes_equals_merged_table(spark, tmp_path, scale):
-    root = compare.data_root(scale)
-
-    def t(name):
-        return read_table(spark, root, name)
-
-    as_of = jobs.DEFAULT_AS_OF
-
-    prs_dir = str(tmp_path / "pull_requests")
-    write_table(t("pull_requests"), prs_dir, "pull_requests")
-    result = collectors.collect_pull_requests(t("pull_request_pages"), t("pull_requests"), t("deployments"), as_of)
-    collectors.apply_changes(spark, prs_dir, result.changes, "pull_requests")
-    got = compare.spark_rows(collectors.read_current(spark, prs_dir, "pull_requests"))
-    assert got == compare.spark_rows(result.table)
-    # A second run over the applied table changes nothing further.
-    again = collectors.collect_pull_requests(
-        t("pull_request_pages"), collectors.read_current(spark, prs_dir, "pull_requests"), t("deployments"), as_of
-    )
-    collectors.apply_changes(spark, prs_dir, again.changes, "pull_requests")
-    assert compare.spark_rows(collectors.read_current(spark, prs_dir, "pull_requests")) == got
-
-    dep_dir = str(tmp_path / "deployments")
-    write_table(t("deployments"), dep_dir, "deployments")
-    result = collectors.collect_deployments(
-        t("deployment_pages"), t("team_responses"), t("deployments"), t("repositories"), t("deployment_metrics_daily"), as_of
-    )
-    collectors.apply_changes(spark, dep_dir, result.changes, "deployments", insert_only=True)
-    got = compare.spark_rows(spark.read.parquet(dep_dir).select(*cols("deployments")))
-    assert got == compare.spark_rows(result.table)
+COLLECTORS = {"deployments": jobs.collect_deployments, "pull_requests": jobs.collect_pull_requests, "incidents": jobs.collect_incidents}
+
+
+def kept_tables(spark, root, folder):
+    return TableStore(spark, folder, lambda name: read_table(spark, root, name))
+
+
+@pytest.mark.parametrize("name", sorted(COLLECTORS))
+def test_collecting_twice_equals_collecting_once(spark, tmp_path, name):
+    root, out = compare.data_root("odd"), str(tmp_path / "kept")
+    first = compare.spark_rows(COLLECTORS[name](spark, root, destination=out))
+    assert compare.spark_rows(COLLECTORS[name](spark, root, destination=out)) == first
+    con = compare.duck(root)
+    assert first == compare.duck_rows(con, load(f"collect_{name}"))
+
+
+def test_later_runs_write_only_the_dates_they_change(spark, tmp_path):
+    root, out = compare.data_root("odd"), str(tmp_path / "kept")
+    before = kept_tables(spark, root, out)
+    table = before.read("incidents")
+    before.commit({"incidents": (table, table)})
+    once = compare.spark_rows(jobs.collect_incidents(spark, root, destination=out))
+    runs = sorted(glob.glob(f"{out}/incidents/run=*"))
+    changed = {os.path.basename(p) for p in glob.glob(f"{runs[-1]}/created_date=*")}
+    assert len(runs) == 2 and 0 < len(changed) <= 5 < len(glob.glob(f"{runs[0]}/created_date=*"))
+    assert once == compare.duck_rows(compare.duck(root), load("collect_incidents"))
+    day = dt.date(2026, 11, 30)
+    read = kept_tables(spark, root, out).read("incidents", [day])
+    assert {os.path.basename(os.path.dirname(f)) for f in read.inputFiles()} == {f"created_date={day}"}
+    assert read.count() == sum(r.created_at.date() == day for r in kept_tables(spark, root, out).read("incidents").collect())
+
+
+def test_cycle_reports_metrics_of_the_new_tables(spark, tmp_path, caplog):
+    root, out = compare.data_root("odd"), str(tmp_path / "kept")
+    with caplog.at_level("INFO", "cadence.plans.collectors"):
+        first = compare.spark_rows(jobs.run_collection_cycle(spark, root, destination=out))
+    assert "deployments/summary: total " in caplog.text and "pull_requests/correlation: pr_count " in caplog.text
+    con = compare.duck(root)
+    for name in COLLECTORS:
+        con.execute(f"CREATE TABLE new_{name} AS {load(f'collect_{name}')}")
+    for name in COLLECTORS:
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM new_{name}")
+    assert first == compare.duck_rows(con, load("scorecard"))
+
+    stored = kept_tables(spark, root, out)
+    registry, rollup = (compare.spark_rows(stored.read(name)) for name in ("repositories", "deployment_metrics_daily"))
+    assert registry == compare.duck_rows(compare.duck(root), load("merge_repositories"))
+    assert compare.spark_rows(jobs.run_collection_cycle(spark, root, destination=out)) == first
+    assert compare.spark_rows(stored.read("repositories")) == registry and compare.spark_rows(stored.read("deployment_metrics_daily")) == rollup
+
+
+def test_a_run_that_fails_half_way_changes_nothing_visible(spark, tmp_path, monkeypatch):
+    root, out = compare.data_root("sf0.001"), str(tmp_path / "kept")
+
+    def stop(*args):
+        raise RuntimeError("stopped before the run became visible")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("cadence.sources.store.mark_published", stop)
+        with pytest.raises(RuntimeError):
+            jobs.run_collection_cycle(spark, root, destination=out)
+    stored = kept_tables(spark, root, out)
+    assert compare.spark_rows(stored.read("incidents")) == compare.spark_rows(read_table(spark, root, "incidents"))
+    jobs.collect_incidents(spark, root, destination=out)
+    assert compare.spark_rows(stored.read("incidents")) == compare.duck_rows(compare.duck(root), load("collect_incidents"))
 
 
 def test_export_publishes_every_table(spark, tmp_path):
