@@ -22,7 +22,7 @@ from cadence.sources import pages as page_scans
 from cadence.sources.store import TableStore
 from cadence.sources.tables import STORED_TABLES, read_table, table_path
 from cadence.sources.teams import scan_team_responses as _scan_teams
-from cadence.streaming import continuous, ingest
+from cadence.streaming import continuous, ingest, registry
 
 #: Reporting cut-off used when a job is run without an explicit ``as_of``.
 DEFAULT_AS_OF = "2026-12-01T00:00:00Z"
@@ -583,6 +583,14 @@ def stream_ingest_incidents(spark, root, destination=None):
     return ingest.run_ingest(spark, "incidents", table_path(root, "issue_pages"), _t(spark, root, "incidents"), out, ckpt)
 
 
+def stream_ingest_team_registry(spark, root, destination=None):
+    """The repository registry, kept current from an older copy as deployment pages and team lookups land."""
+    out, ckpt = _stream_dirs(spark, "stream-registry", destination)
+    return registry.run_registry(
+        spark, table_path(root, "deployment_pages"), table_path(root, "team_responses"), _t(spark, root, "registry_snapshot"), out, ckpt
+    )
+
+
 def stream_dedup_deployments(spark, root, destination=None):
     out, ckpt = _stream_dirs(spark, "stream-dedup", destination)
     continuous.start_dedup_deployments(spark, table_path(root, "deployment_pages"), out, ckpt).awaitTermination()

@@ -89,6 +89,7 @@ TABLE_SCHEMAS = {
     "pull_requests": PULL_REQUESTS,
     "incidents": INCIDENTS,
     "repositories": REPOSITORIES,
+    "registry_snapshot": REPOSITORIES,
     "deployment_metrics_daily": DEPLOYMENT_METRICS_DAILY,
     "deployment_pages": PAGES,
     "pull_request_pages": PAGES,

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "deployments", "pull_requests", "incidents", "repositories", "deployment_metrics_daily",
-    "deployment_pages", "pull_request_pages", "issue_pages", "team_responses",
+    "deployment_pages", "pull_request_pages", "issue_pages", "team_responses", "registry_snapshot",
 )
 
 
