@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from cadence.functions import tiers
 from cadence.functions.text import status_is
-from cadence.functions.timeutil import minutes_between, utc_date
-from cadence.operators.correlate import flag_deployments, lead_time_pairs, window_pairs
+from cadence.functions.timeutil import INTERVAL_MICROS, minutes_between, utc_date
+from cadence.operators.correlate import flag_deployments, lead_time_pairs
 from cadence.operators.summaries import restore_minutes
+from cadence.operators.sweep import aggregate_following
 
 BY_REPOSITORY = ("repository",)
 
@@ -162,16 +163,12 @@ def deployment_based_mttr(deployments: DataFrame, incidents: DataFrame, by=BY_RE
     A deployment counts only when it has at least one in-window incident and
     all of them are closed with a close time.
     """
-    d = deployments.select(*dict.fromkeys([*by, "deployment_id", "repository", "created_at"]))
-    i = incidents.select("repository", "created_at", "state", "closed_at")
-    pairs = window_pairs(d, i, how="inner")
-    closed = status_is("i_state", "closed") & F.col("i_closed_at").isNotNull()
-    per_deploy = (
-        pairs.groupBy(*by, "deployment_id", "created_at")
-        .agg(F.bool_and(closed).alias("_all_closed"), F.max("i_closed_at").alias("_last_close"))
-        .where(F.col("_all_closed"))
-        .withColumn("_minutes", minutes_between("created_at", "_last_close"))
-    )
+    closed = status_is("state", "closed") & F.col("closed_at").isNotNull()
+    d = deployments.select(*dict.fromkeys([*by, "repository", "created_at"]))
+    per_deploy = aggregate_following(
+        d, incidents, ["repository"], "created_at", "created_at", 24 * INTERVAL_MICROS["hour"], INTERVAL_MICROS["hour"],
+        sums={"_open": F.when(closed, 0).otherwise(1)}, maxima={"_last_close": F.col("closed_at")},
+    ).where(F.col("_open") == 0).withColumn("_minutes", minutes_between("created_at", "_last_close"))
     return per_deploy.groupBy(*by).agg(
         F.count(F.lit(1)).alias("deployments_counted"), _median_hours("_minutes").alias("median_restore_hours")
     )

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from cadence.functions import tiers
 from cadence.functions.text import fold, fold_ws, is_production, status_in, status_is
-from cadence.functions.timeutil import minutes_between, utc_date, week_start
+from cadence.functions.timeutil import INTERVAL_MICROS, minutes_between, utc_date, week_start
 from cadence.operators import measures
+from cadence.operators.asof import OWN, latest_values
 from cadence.operators.correlate import count_preceding_deployments, lead_time_pairs
 from cadence.operators.summaries import FAILED_STATUSES, SUCCESS_STATUSES, restore_minutes
+from cadence.operators.sweep import count_between
 
 
 def _with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
@@ -284,30 +286,24 @@ def cfr_by_product(deployments: DataFrame, incidents: DataFrame) -> DataFrame:
     """Share of all deployments hit by each product's incidents.
 
     A product slicer filters incidents only, so the denominator is every
-    deployment of every repository. A deployment is considered once for each
-    product that has an incident within reach of its hour (at most the
-    number of products, and at most the number of nearby incidents), and
-    flagged by the sweep keyed on (repository, product); no
-    deployment-incident pairs are built. NULL product is its own group.
+    deployment of every repository. A deployment is hit if one of the product's
+    incidents opened up to 24 hours after it, and counts with the first of
+    them: for each incident, the deployments since the product's incident
+    before it are counted, at most 24 hours back. No deployment is copied per
+    product or paired with incidents. NULL product is its own group.
     """
-    from cadence.functions.timeutil import INTERVAL_MICROS, epoch_bucket
-    from cadence.operators.sweep import flag_following
-
-    hour, window = INTERVAL_MICROS["hour"], 24 * INTERVAL_MICROS["hour"]
+    hour = INTERVAL_MICROS["hour"]
     inc = incidents.select(
-        "repository", "created_at", fold_ws("product").alias("product")
+        "repository", "issue_number", "created_at", fold_ws("product").alias("product")
     ).withColumns({"_pnull": F.col("product").isNull(), "_pval": F.coalesce(F.col("product"), F.lit(""))})
     per_product = inc.groupBy("_pnull", "_pval").agg(F.first("product").alias("product"), F.count(F.lit(1)).alias("incidents"))
-    # Products with an incident that a deployment of hour b can reach (hours b..b+24).
-    ib = epoch_bucket("created_at", hour)
-    reach = inc.select(
-        "repository", "_pnull", "_pval", F.explode(F.sequence(ib - F.lit(window // hour), ib)).alias("_h")
-    ).distinct()
-    d = deployments.select("deployment_id", "repository", "created_at", epoch_bucket("created_at", hour).alias("_h"))
-    d = d.join(reach, ["repository", "_h"]).drop("_h")
     keys = ["repository", "_pnull", "_pval"]
-    flags = flag_following(d, inc, keys, "created_at", "created_at", window, hour, name="_hit")
-    hits = flags.groupBy("_pnull", "_pval").agg(F.sum("_hit").cast("long").alias("deployments_hit"))
+    inc = latest_values(inc, inc, keys, "created_at", "created_at", "issue_number", {"_before": F.col("created_at")}, place=OWN)
+    opened = F.unix_micros("created_at")
+    since = F.greatest(opened - 24 * hour, F.unix_micros("_before") + 1)
+    ids = ["issue_number", "_pnull", "_pval"]
+    counted = count_between(inc, deployments, ["repository"], ids, since, opened, "created_at", hour, name="_hit")
+    hits = counted.groupBy("_pnull", "_pval").agg(F.sum("_hit").cast("long").alias("deployments_hit"))
     total = deployments.agg(F.count(F.lit(1)).alias("_total"))
     joined = per_product.join(hits, ["_pnull", "_pval"], "left").select(
         "product", "incidents", F.coalesce("deployments_hit", F.lit(0)).cast("long").alias("deployments_hit")

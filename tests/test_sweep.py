@@ -8,6 +8,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.operators import sweep
 
@@ -54,3 +55,19 @@ def test_flag_and_count_match_brute_force(spark, seed, backward, bucket_hours):
     assert {r.id: r.f for r in flags.collect()} == {i: int(n > 0) for i, n in want.items()}
     counts = sweep.count_following(ldf, rdf, ["k"], ["id"], "t", "t", 24 * HOUR, bucket_hours * HOUR, backward=backward, name="n")
     assert {r.id: r.n for r in counts.collect()} == want
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("bucket_hours", [24, 6, 1])
+def test_window_aggregates_match_brute_force(spark, seed, bucket_hours):
+    left, right = make_rows(seed)
+    right = [(k, t, i * 7 % 13) for i, (k, t) in enumerate(right)]
+    window, want = dt.timedelta(hours=24), {}
+    for i, key, t in left:
+        seen = [v for k, at, v in right if k == key and t is not None and at is not None and t <= at <= t + window]
+        want[i] = (sum(seen), max(seen)) if seen else (None, None)
+    got = sweep.aggregate_following(
+        spark.createDataFrame(left, "id long, k string, t timestamp"), spark.createDataFrame(right, "k string, at timestamp, v int"), ["k"], "t", "at",
+        24 * HOUR, bucket_hours * HOUR, sums={"total": F.col("v")}, maxima={"most": F.col("v")},
+    )
+    assert {r.id: (r.total, r.most) for r in got.collect()} == want
