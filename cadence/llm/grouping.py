@@ -18,20 +18,21 @@ from pyspark.sql import functions as F
 from cadence.llm.support import stored
 
 
-def split_groups(rows: DataFrame, key: Sequence[str], identity: str, block_rows: int, home: str = "true") -> DataFrame:
+def split_groups(rows: DataFrame, key: Sequence[str], identity: str, block_rows: int, home: str = "true", size: str = "1") -> DataFrame:
     """Rows of groups with at least two, split so that no part exceeds about ``2 * block_rows``.
 
     Only groups with a row for which the SQL condition ``home`` holds are kept:
-    where no row is at home, no pair is wanted.
+    where no row is at home, no pair is wanted. A row counts as many as the SQL
+    expression ``size`` says.
 
     Adds ``block`` (the row's own), ``part_i`` and ``part_j`` (the pair of blocks
     that meet). Two rows of a group meet in exactly one part if their blocks
     differ; rows of one block also meet in its parts with others, where
     ``part_i < part_j``.
     """
-    sizes = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"), F.max(F.expr(home)).alias("__home"))
+    sizes = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"), F.sum(F.expr(size)).alias("__size"), F.max(F.expr(home)).alias("__home"))
     sizes = sizes.where("__rows > 1 and __home").drop("__home")
-    blocks = F.ceil(F.col("__rows") / block_rows)
+    blocks = F.ceil(F.col("__size") / block_rows)
     own = F.pmod(F.xxhash64(identity), F.col("__blocks")).cast("int")
     others = F.sequence(F.lit(0), (F.col("__blocks") - 1).cast("int"))
     return (
@@ -41,7 +42,7 @@ def split_groups(rows: DataFrame, key: Sequence[str], identity: str, block_rows:
         .withColumn("__other", F.explode(others))
         .withColumn("part_i", F.least("block", "__other"))
         .withColumn("part_j", F.greatest("block", "__other"))
-        .drop("__rows", "__blocks", "__other")
+        .drop("__rows", "__size", "__blocks", "__other")
     )
 
 

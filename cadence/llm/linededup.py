@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.grouping import connected_components, dealt_by_part, spanning_links, split_groups, whole_groups
-from cadence.llm.support import stored, text_or_empty
-from cadence.llm.vocabulary import text_slices
+from cadence.llm.support import computed_once, stored, text_or_empty
+from cadence.llm.vocabulary import forget_words, text_slices
 
 SHINGLE_CHARS = 8
 THRESHOLD = 0.8
 BANDS, BAND_ROWS = 10, 4
-#: Lines of one band that are compared in one task before the band is split.
+#: Lines of one band that are compared in one task before the band is split. A longer line counts as several.
 BLOCK_LINES = 500
+LINE_CHARS = 2_000
 #: Distinct shingles that are compared at once.
 SHINGLE_COLUMNS = 8_192
 RUN_CHARS = 30_000
@@ -88,6 +89,7 @@ def _line_runs(lines: list[str]) -> Iterator[tuple[int, int]]:
 
 
 def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_words()
     for batch in batches:
         for a, b in text_slices(batch.column("text")):
             texts = [t.split("\n") for t in batch.column("text").slice(a, b - a).to_pylist()]
@@ -130,6 +132,7 @@ def similar_lines(hashes: np.ndarray, starts: np.ndarray, threshold: float) -> t
 
 def _link_lines(threshold: float):
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         for frame, group in whole_groups(batches, ["bucket"]):
             found_a, found_b = [], []
             cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
@@ -180,12 +183,13 @@ def line_groups(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     )
     lines = (
         rows.join(by_document, F.col("doc_key") == F.col("of_key"))
+        .select("wanted", computed_once(F.split("text", "\n", -1)).alias("lines"))
         .select(F.explode(F.transform("wanted", lambda w: F.struct(
-            w["line_id"].alias("line_id"), F.get(F.split("text", "\n", -1), w["line_no"]).alias("line")))).alias("w"))
+            w["line_id"].alias("line_id"), F.get("lines", w["line_no"]).alias("line")))).alias("w"))
         .select("w.line_id", "w.line")
         .dropDuplicates(["line_id"])
     )
-    parts = split_groups(candidates.join(lines, "line_id"), ["bucket"], "line_id", BLOCK_LINES)
+    parts = split_groups(candidates.join(lines, "line_id"), ["bucket"], "line_id", BLOCK_LINES, size=f"1 + length(line) div {LINE_CHARS}")
     links = dealt_by_part(parts, ["bucket"]).mapInPandas(_link_lines(threshold), "a long, b long")
     groups = connected_components(links)
 
@@ -209,11 +213,17 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> D
     """
     gone = (
         line_groups(documents, threshold).where(~F.col("kept")).groupBy(F.col("doc_key").alias("__of_key"))
-        .agg(F.collect_set("line_no").alias("__gone"))
+        .agg(F.concat(F.array(F.lit(-1)), F.sort_array(F.collect_set("line_no"))).alias("__gone"))
+    )
+    # What stays are the runs of lines between those that go.
+    lines = F.when(F.col("__gone").isNotNull(), F.split("text", "\n", -1))
+    runs = F.transform("__gone", lambda at, i: F.slice(
+        "__lines", at + 2, F.coalesce(F.get("__gone", i + 1), F.size("__lines")) - at - 1))
+    text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(runs), "\n"))
+    cut = (
+        documents.join(gone, F.xxhash64("doc_id", "text") == F.col("__of_key"), "left")
+        .withColumn("__lines", computed_once(lines)).withColumn("text", text)
     )
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("__gone", i))
-    text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    cut = documents.join(gone, F.xxhash64("doc_id", "text") == F.col("__of_key"), "left").withColumn("text", text)
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col("__gone").isNull(), F.col("n_chars")).otherwise(length))

@@ -25,3 +25,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
+
+def computed_once(column: Column) -> Column:
+    """A column that later expressions read instead of computing it again, for use in a select of its own.
+
+    The optimizer merges plain projections, and a lambda function would then
+    compute the column for each element. It does not merge a generator.
+    """
+    return F.explode(F.array(column))

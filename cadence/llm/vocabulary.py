@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 import sentencepiece
 from tokenizers import Tokenizer
 
-#: Words that one worker remembers (some 150 bytes each).
-KNOWN_WORDS = 700_000
+#: Memory in bytes for known words in one worker, and what a word takes besides its characters and ids.
+KNOWN_BYTES = 120_000_000
+WORD_BYTES = 200
 #: Bytes of text that are split at once.
 SLICE_BYTES = 8_000_000
 
@@ -77,20 +78,25 @@ class WordIds:
     """Token ids of texts through a bounded memory of known words."""
 
     known: dict[str, bytes] = field(default_factory=dict)
+    known_bytes: int = 0
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         raise NotImplementedError
 
     def of_distinct(self, words: list[str]) -> list[bytes]:
         """32-bit ids of each word."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if self.known_bytes > KNOWN_BYTES:
+            self.forget()
         known = self.known
-        new = [w for w in words if w not in known]
+        new = [*{w for w in words if w not in known}]
         for word, ids in zip(new, self.encode_words(new), strict=True):
             known[word] = array("I", ids).tobytes()
+            self.known_bytes += WORD_BYTES + len(word) + 4 * len(ids)
         return [known[w] for w in words]
 
+    def forget(self) -> None:
+        self.known, self.known_bytes = {}, 0
+
     def join(self, coded: CodedWords) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids begin."""
         ids = self.of_distinct(coded.distinct.to_pylist())
@@ -112,19 +118,20 @@ class WordBpe(WordIds):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cores: dict[str, list[int]] = {}
-        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ".,"}
+        self.marks = {mark: array("I", self.tokenizer.encode(mark, add_special_tokens=False).ids).tobytes() for mark in ".,"}
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word; a final stop or comma after a letter is a token of its own, and case is ignored."""
-        cores = [w[:-1] if w.endswith((".", ",")) and w[-2:-1].isalpha() else w for w in words]
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def of_distinct(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; a final stop or comma after an ASCII letter is a token of its own, and case is ignored.
+
+        Other letters can be split into a base and a mark that joins the stop.
+        """
+        cores = [w[:-1] if w.endswith((".", ",")) and w[-2:-1].isascii() and w[-2:-1].isalpha() else w for w in words]
         cores = [c.lower() if c.isascii() and "<|" not in c else c for c in cores]
-        if len(self.cores) > KNOWN_WORDS:
-            self.cores.clear()
-        new = [*{c for c in cores if c not in self.cores}]
-        for core, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.cores[core] = encoding.ids
-        return [self.cores[c] + self.marks[w[-1]] if len(c) < len(w) else self.cores[c] for c, w in zip(cores, words, strict=True)]
+        ids = super().of_distinct(cores)
+        return [x + self.marks[w[-1]] if len(c) < len(w) else x for x, c, w in zip(ids, cores, words, strict=True)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self.join(CodedWords.split(texts))
@@ -172,3 +179,9 @@ def load_vocabulary(path: str) -> WordBpe | PieceBpe:
     if path not in _LOADED:
         _LOADED[path] = WordBpe(path) if path.endswith(".json") else PieceBpe(path)
     return _LOADED[path]
+
+
+def forget_words() -> None:
+    """Free this worker's memory for known words, before work of another kind."""
+    for vocabulary in _LOADED.values():
+        vocabulary.forget()
