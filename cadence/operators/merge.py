@@ -211,17 +211,20 @@ def merge_repositories(stored: DataFrame, deployed: DataFrame, teams: DataFrame,
     return updated.unionByName(inserted)
 
 
-def merge_daily_metrics(stored: DataFrame, deployments: DataFrame, as_of, whole_days: bool = False) -> DataFrame:
+def merge_daily_metrics(
+    stored: DataFrame, deployments: DataFrame, as_of, whole_days: bool = False, since: dt.datetime | None = None
+) -> DataFrame:
     """Refresh the stored daily rollup from deployments of the last 24 hours.
 
     Groups are (UTC date, repository, folded environment). A stored row
     matching a group (its environment folded) gets the group's counts and
     ``calculated_at = as_of``; unmatched groups are added. By default the
     window is a rolling 24 h, so a whole date is rewritten from only its last
-    24 h of deployments; ``whole_days=True`` starts the window at midnight.
+    24 h of deployments; ``whole_days=True`` starts the window at midnight, and
+    ``since`` gives its start.
     """
     cut = instant(as_of)
-    since = cut - dt.timedelta(hours=24)
+    since = since or cut - dt.timedelta(hours=24)
     if whole_days:
         since = dt.datetime.combine(since.date(), dt.time(), dt.timezone.utc)
     ts = F.lit(cut)

@@ -563,14 +563,12 @@ def _stream_dirs(spark, purpose, destination):
 
 
 def stream_ingest_deployments(spark, root, destination=None):
+    """The deployments table after all landed pages; the refreshed registry and daily rollup are kept beside it."""
     out, ckpt = _stream_dirs(spark, "stream-deployments", destination)
-    table = ingest.run_ingest(
+    return ingest.run_ingest(
         spark, "deployments", table_path(root, "deployment_pages"), _t(spark, root, "deployments"), out, ckpt,
-        teams=_t(spark, root, "team_responses"), repositories=_t(spark, root, "repositories"),
+        teams=_t(spark, root, "team_responses"), repositories=_t(spark, root, "repositories"), daily_metrics=_t(spark, root, "deployment_metrics_daily"),
     )
-    # The refreshed rollup (stored counts plus every batch's new deployments)
-    # is available as ingest.current_daily_metrics(spark, out, base).
-    return table
 
 
 def stream_ingest_pull_requests(spark, root, destination=None):
