@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.functions.timeutil import instant
-from cadence.operators import asof, correlate, filters, history, measures, merge, normalize, outages, quality, reports, summaries
+from cadence.operators import asof, changelog, correlate, filters, history, measures, merge, normalize, outages, quality, reports, summaries
 from cadence.plans import collectors, publish
 from cadence.session import scratch_path
 from cadence.sources import pages as page_scans
@@ -425,6 +425,12 @@ def rework_rate(spark, root):
     return asof.rework_rate(deployments, incidents)
 
 
+def release_changelog(spark, root):
+    """The pull requests that each production release shipped first, and those still waiting."""
+    deployments, pull_requests, _ = _facts(spark, root)
+    return changelog.release_changelog(deployments, pull_requests)
+
+
 def service_availability(spark, root):
     """Outages, downtime and availability per repository and month."""
     return outages.service_availability(_t(spark, root, "incidents"))
