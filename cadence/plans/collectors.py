@@ -179,8 +179,10 @@ def store_results(store: TableStore, results: dict[str, CollectorResult]) -> Non
             tables["deployment_metrics_daily"] = (result.daily_metrics, refreshed)
         reports |= {f"{name}/{report}": df for report in REPORTS if (df := getattr(result, report)) is not None}
     path = store.commit(tables, reports)
-    for name, df in reports.items():
-        log.info("%s: %s", name, logged_counts(store.spark.read.schema(df.schema).parquet(f"{path}/{name}"), name.rpartition("/")[2]))
+    for name in results:
+        written = {report: reports[f"{name}/{report}"].schema for report in REPORTS if f"{name}/{report}" in reports}
+        counts = {report: logged_counts(store.spark.read.schema(schema).parquet(f"{path}/{name}/{report}"), report) for report, schema in written.items()}
+        log.info("%s: %s; reports in %s", name, "; ".join(f"{report}: {count}" for report, count in counts.items()), path)
 
 
 def logged_counts(report: DataFrame, kind: str) -> str:

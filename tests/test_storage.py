@@ -55,7 +55,9 @@ def test_cycle_reports_metrics_of_the_new_tables(spark, tmp_path, caplog):
     root, out = compare.data_root("odd"), str(tmp_path / "kept")
     with caplog.at_level("INFO", "cadence.plans.collectors"):
         first = compare.spark_rows(jobs.run_collection_cycle(spark, root, destination=out))
-    assert "deployments/summary: total " in caplog.text and "pull_requests/correlation: pr_count " in caplog.text
+    said = {r.getMessage().partition(": ")[0]: r.getMessage() for r in caplog.records}
+    assert said.keys() == set(COLLECTORS) and all("; summary: total " in line for line in said.values())
+    assert "; correlation: pr_count " in said["pull_requests"] and "; correlation: deployment_count " in said["incidents"]
     con = compare.duck(root)
     for name in COLLECTORS:
         con.execute(f"CREATE TABLE new_{name} AS {load(f'collect_{name}')}")
