@@ -15,9 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.functions.timeutil import instant
-from cadence.operators import asof, changelog, correlate, filters, history, measures, merge, normalize, outages, quality, reports, summaries
+from cadence.operators import asof, changelog, correlate, filters, history, measures, merge, normalize, outages, quality, reports, risk, summaries
 from cadence.plans import collectors, publish
-from cadence.session import scratch_path
+from cadence.session import ensure_checkpoint_dir, scratch_path
 from cadence.sources import pages as page_scans
 from cadence.sources.store import TableStore
 from cadence.sources.tables import STORED_TABLES, read_table, table_path
@@ -28,6 +28,8 @@ from cadence.streaming import continuous, ingest, registry
 DEFAULT_AS_OF = "2026-12-01T00:00:00Z"
 #: Calendar period (inclusive UTC dates) over which frequency tiers are judged.
 DEFAULT_PERIOD = ("2026-08-03", "2026-11-30")
+#: Releases from here on get a risk, learned from the ones before.
+DEFAULT_RISK_SINCE = "2026-11-01T00:00:00Z"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -425,6 +427,13 @@ def rework_rate(spark, root):
     return asof.rework_rate(deployments, incidents)
 
 
+def release_risk(spark, root, since=DEFAULT_RISK_SINCE):
+    """How likely each production release from ``since`` on is to cause an incident."""
+    ensure_checkpoint_dir(spark)
+    deployments, _, incidents = _facts(spark, root)
+    return risk.release_risk(deployments, incidents, since)
+
+
 def release_changelog(spark, root):
     """The pull requests that each production release shipped first, and those still waiting."""
     deployments, pull_requests, _ = _facts(spark, root)
