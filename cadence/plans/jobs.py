@@ -10,6 +10,7 @@ under a fresh folder inside the shared checkpoint folder of the session.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,11 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _recent(spark: SparkSession, root: str, name: str, as_of, days: float) -> DataFrame:
+    """A table's rows from ``days`` before ``as_of`` on; older dates aren't opened."""
+    return read_table(spark, root, name, since=instant(as_of) - dt.timedelta(days=days))
+
+
 def _facts(spark, root):
     return _t(spark, root, "deployments"), _t(spark, root, "pull_requests"), _t(spark, root, "incidents")
 
@@ -75,7 +81,7 @@ def freshness_counts(spark, root, as_of=DEFAULT_AS_OF):
 
 
 def recent_deployment_outcomes(spark, root, as_of=DEFAULT_AS_OF):
-    return summaries.recent_deployment_outcomes(_t(spark, root, "deployments"), as_of)
+    return summaries.recent_deployment_outcomes(_recent(spark, root, "deployments", as_of, 7), as_of)
 
 
 def deployment_totals(spark, root):
@@ -87,7 +93,8 @@ def recent_pr_correlation(spark, root, as_of=DEFAULT_AS_OF):
 
 
 def recent_incident_correlation(spark, root, as_of=DEFAULT_AS_OF):
-    return summaries.recent_incident_correlation(_t(spark, root, "deployments"), _t(spark, root, "incidents"), as_of)
+    recent = [_recent(spark, root, name, as_of, 1) for name in ("deployments", "incidents")]
+    return summaries.recent_incident_correlation(*recent, as_of)
 
 
 def incidents_by_state(spark, root):
@@ -95,7 +102,8 @@ def incidents_by_state(spark, root):
 
 
 def daily_cfr(spark, root, as_of=DEFAULT_AS_OF):
-    return summaries.daily_cfr(_t(spark, root, "deployments"), _t(spark, root, "incidents"), as_of)
+    recent = [_recent(spark, root, name, as_of, 30) for name in ("deployments", "incidents")]
+    return summaries.daily_cfr(*recent, as_of)
 
 
 def restore_time_by_repository(spark, root):
@@ -144,10 +152,8 @@ def cfr_analysis(spark, root):
 
 
 def deployment_incidents(spark, root, as_of=DEFAULT_AS_OF, days=7):
-    import datetime as dt
-
-    since = instant(as_of) - dt.timedelta(days=days)
-    return correlate.deployment_incidents(_t(spark, root, "deployments"), _t(spark, root, "incidents"), since)
+    recent = [_recent(spark, root, name, as_of, days) for name in ("deployments", "incidents")]
+    return correlate.deployment_incidents(*recent, instant(as_of) - dt.timedelta(days=days))
 
 
 def production_incident_links(spark, root):
@@ -473,7 +479,7 @@ def merge_repositories(spark, root, as_of=DEFAULT_AS_OF):
 
 
 def merge_daily_metrics(spark, root, as_of=DEFAULT_AS_OF):
-    return merge.merge_daily_metrics(_t(spark, root, "deployment_metrics_daily"), _t(spark, root, "deployments"), as_of)
+    return merge.merge_daily_metrics(_t(spark, root, "deployment_metrics_daily"), _recent(spark, root, "deployments", as_of, 1), as_of)
 
 
 def repository_teams(spark, root):

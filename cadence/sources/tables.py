@@ -8,12 +8,13 @@ published by the caller; a path being read is never overwritten in place.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.functions.timeutil import utc_date
+from cadence.functions.timeutil import instant, utc_date
 from cadence.sources.schemas import TABLE_SCHEMAS
 
 STORED_TABLES = ("deployments", "pull_requests", "incidents", "repositories", "deployment_metrics_daily")
@@ -32,10 +33,22 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Load one table with its declared schema (extra partition columns are dropped)."""
+def read_table(spark: SparkSession, root: str, name: str, since: str | dt.datetime | None = None) -> DataFrame:
+    """Load one table with its declared schema (extra partition columns are dropped).
+
+    With ``since``, only rows created from that instant on. A table kept in
+    folders by date, as :func:`write_table` leaves it, then has only the folders
+    from that date on opened.
+    """
     schema = TABLE_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(root, name))
+    if since is not None:
+        since, time = instant(since), PARTITION_DATE[name]
+        if time is None:
+            raise ValueError(f"{name} has no date to read from")
+        df = df.where(F.col(time) >= F.lit(since.date() if time == "date" else since))
+        if "created_date" in df.columns:
+            df = df.where(F.col("created_date") >= F.lit(since.date()))
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 

@@ -2,11 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
 import compare
 from cadence.plans import jobs
+from cadence.sources.tables import read_table, table_path, write_table
 
 BATCH_JOBS = [
     "daily_cfr", "scorecard", "weekly_scorecard", "cfr_analysis", "deployment_incidents", "production_incident_links",
@@ -36,6 +38,28 @@ def test_lookback_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at," in text
 
 
+@pytest.fixture(scope="module")
+def dated_root(spark, tmp_path_factory):
+    """The small tables, with deployments and incidents in folders by date."""
+    source, root = compare.data_root("sf0.001"), str(tmp_path_factory.mktemp("dated"))
+    for name in ("deployments", "incidents"):
+        write_table(read_table(spark, source, name), table_path(root, name), name)
+    write_table(read_table(spark, source, "deployment_metrics_daily"), table_path(root, "deployment_metrics_daily"), "deployment_metrics_daily")
+    return root
+
+
+@pytest.mark.parametrize("name, first", [
+    ("daily_cfr", "2026-11-01"), ("recent_deployment_outcomes", "2026-11-24"), ("deployment_incidents", "2026-11-24"),
+    ("recent_incident_correlation", "2026-11-30"), ("merge_daily_metrics", "2026-11-30"),
+])
+def test_recent_reads_open_only_their_dates(spark, dated_root, name, first):
+    found = getattr(jobs, name)(spark, dated_root)
+    filters = re.findall(r"PartitionFilters: \[(.*)\]", plan_text(found))
+    assert filters and all(re.search(rf"created_date#\d+ >= {first}", f) for f in filters if "created_date" in f)
+    assert any("created_date" in f for f in filters)
+    assert compare.spark_rows(found) == compare.spark_rows(getattr(jobs, name)(spark, compare.data_root("sf0.001")))
+
+
 def test_projection_is_pruned(spark):
     text = plan_text(jobs.total_deployments(spark, compare.data_root("sf0.001")))
     assert "ReadSchema: struct<repository:string>" in text
