@@ -29,6 +29,10 @@ def split_groups(rows: DataFrame, key: Sequence[str], identity: str, block_rows:
     that meet). Two rows of a group meet in exactly one part if their blocks
     differ; rows of one block also meet in its parts with others, where
     ``part_i < part_j``.
+
+    Rows and sizes are merged, never sent whole to every machine: rows often
+    come from an ``explode``, which makes many more of them than their size on
+    disk suggests.
     """
     sizes = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"), F.sum(F.expr(size)).alias("__size"), F.max(F.expr(home)).alias("__home"))
     sizes = sizes.where("__rows > 1 and __home").drop("__home")
@@ -36,7 +40,7 @@ def split_groups(rows: DataFrame, key: Sequence[str], identity: str, block_rows:
     own = F.pmod(F.xxhash64(identity), F.col("__blocks")).cast("int")
     others = F.sequence(F.lit(0), (F.col("__blocks") - 1).cast("int"))
     return (
-        rows.join(sizes, list(key))
+        rows.join(sizes.hint("merge"), list(key))
         .withColumn("__blocks", blocks)
         .withColumn("block", own)
         .withColumn("__other", F.explode(others))

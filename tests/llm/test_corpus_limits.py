@@ -92,6 +92,14 @@ def test_long_lines_are_compared_in_bounded_memory(spark):
     assert (i.tolist(), j.tolist()) == ([3], [7]) and peak < 400_000_000
 
 
+def test_groups_are_not_sent_whole_to_every_machine(spark):
+    """A small table makes many rows here; Spark expects few, and would gather them all in the driver."""
+    rows = spark.range(1000).select(F.col("id").alias("line_id"), F.explode(F.sequence(F.lit(0), F.lit(99))).alias("bucket"))
+    parts = grouping.split_groups(rows, ["bucket"], "line_id", 4_000)
+    assert parts.count() == 100_000
+    assert "BroadcastExchange" not in parts._jdf.queryExecution().executedPlan().toString()
+
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
