@@ -214,7 +214,8 @@ def aggregate_following(
         middle = per_bucket.select(*keys, reached, *[f"_v_{name}" for name in aggregates]).groupBy(*keys, _B).agg(
             *[agg(f"_v_{name}").alias(f"_middle_{name}") for name, (agg, _) in aggregates.items()]
         )
-        found = found.withColumn(_B, _bucket(t, bucket_micros)).join(middle, [*keys, _B], "left")
+        # Merged: every bucket of events was copied to those that reach it, so the table is far larger than its source.
+        found = found.withColumn(_B, _bucket(t, bucket_micros)).join(middle.hint("merge"), [*keys, _B], "left")
     parts = ["first", "last", *(["middle"] if k > 1 else [])]
 
     def whole(name: str) -> Column:

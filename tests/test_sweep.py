@@ -71,3 +71,11 @@ def test_window_aggregates_match_brute_force(spark, seed, bucket_hours):
         24 * HOUR, bucket_hours * HOUR, sums={"total": F.col("v")}, maxima={"most": F.col("v")},
     )
     assert {r.id: (r.total, r.most) for r in got.collect()} == want
+
+
+def test_buckets_in_reach_are_not_sent_whole_to_every_machine(spark):
+    """Each event is copied to 23 buckets; Spark expects one, and would gather the copies in the driver."""
+    left, right = (spark.range(40).select(F.lit("a").alias("k"), F.timestamp_micros(F.col("id") * HOUR).alias(t)) for t in ("t", "at"))
+    got = sweep.aggregate_following(left, right, ["k"], "t", "at", 24 * HOUR, HOUR, sums={"total": F.lit(1)}, maxima={})
+    assert max(r.total for r in got.collect()) == 25
+    assert "BroadcastExchange" not in got._jdf.queryExecution().executedPlan().toString()
