@@ -1,12 +1,15 @@
 """Near-duplicate embeddings by tiled comparison in the order of principal components.
 
 Vectors are scaled to length one and turned to their principal components, so
-the leading dimensions carry most of every product. Vectors with a cosine of at
-least t are at most sqrt(2 - 2t) apart, also in each component alone; cells of
-that width in the first two components meet only their neighbours. Two tiles of vectors are compared by
-adding up the leading dimensions first. What the other dimensions can still add
-is bounded by the product of the remaining norms, and pairs that cannot reach
-the threshold are dropped.
+the leading dimensions carry most of every product. They are packed into blocks
+of vectors with similar first two components. Vectors with a cosine of at least
+t are at most sqrt(2 - 2t) apart, also in each component alone, so blocks further
+apart than that never meet. All others meet once, in tasks that read the stored
+blocks where they lie: no vector is copied for the blocks that it meets.
+
+Two tiles of vectors are compared by adding up the leading dimensions first.
+What the other dimensions can still add is bounded by the product of the
+remaining norms, and pairs that cannot reach the threshold are dropped.
 """
 
 from __future__ import annotations
@@ -19,16 +22,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.grouping import connected_components, dealt_by_part, spanning_links, split_groups, whole_groups
+from cadence.llm.grouping import connected_components, spanning_links
 from cadence.llm.support import stored
 
 THRESHOLD = 0.95
-#: Vectors of a band that meet in one task, vectors in one tile, and leading dimensions added before each check.
-BLOCK_ROWS = 8_000
+#: Vectors in a block, vectors in one tile, and leading dimensions added before each check.
+BLOCK_ROWS = 2_000
 TILE_ROWS = 500
 LEADING = (8, 24)
-#: Bands of the second component take numbers next to each other, those of the first this far apart.
-ROW = 1 << 24
 #: Slack for rounding when a bound is held against the threshold.
 ROUNDING = 1e-9
 
@@ -49,21 +50,16 @@ def near_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarr
     return np.nonzero(products >= threshold)
 
 
-def near_rows(vectors: np.ndarray, home: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Near pairs between two sets of rows, at least one of each pair at home, in tiles that fit the processor's cache."""
+def near_rows(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Near pairs between two blocks, or once each within one block, in tiles that fit the processor's cache."""
     same = left is right
-    left, right = (rows[np.argsort(~home[rows], kind="stable")] for rows in (left, right))
     found = [(np.zeros(0, "int64"), np.zeros(0, "int64"))]
     for a in range(0, len(left), TILE_ROWS):
         for b in range(a if same else 0, len(right), TILE_ROWS):
-            rows, others = left[a : a + TILE_ROWS], right[b : b + TILE_ROWS]
-            if not (home[rows[0]] or home[others[0]]):
-                break
-            i, j = near_pairs(vectors[rows], vectors[others], threshold)
-            wanted = home[rows[i]] | home[others[j]]
+            i, j = near_pairs(left[a : a + TILE_ROWS], right[b : b + TILE_ROWS], threshold)
             if same and a == b:
-                wanted &= i < j
-            found.append((rows[i[wanted]], others[j[wanted]]))
+                i, j = i[i < j], j[i < j]
+            found.append((a + i, b + j))
     return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
 
 
@@ -90,40 +86,76 @@ def principal_components(vectors: DataFrame, size: int) -> np.ndarray:
     return np.linalg.eigh((products + products.T) / 2)[1][:, ::-1]
 
 
-def _turn(components: np.ndarray, width: float):
+def _turn(components: np.ndarray):
     def turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            if not len(rows):
-                continue
-            turned = _unit_vectors(rows) @ components
-            yield pd.DataFrame({
-                "node": rows["node"], "copies": rows["copies"],
-                "band": np.floor(turned[:, 0] / width).astype("int64") * ROW + np.floor(turned[:, 1 % turned.shape[1]] / width).astype("int64"),
-                "vector": [v.tobytes() for v in turned],
-            })
+            if len(rows):
+                turned = _unit_vectors(rows) @ components
+                yield pd.DataFrame({
+                    "node": rows["node"], "copies": rows["copies"], "first": turned[:, 0], "second": turned[:, 1 % turned.shape[1]],
+                    "vector": [v.tobytes() for v in turned],
+                })
 
     return turn
 
 
-def _compare_tiles(threshold: float):
+def _pack(block_rows: int):
+    def block(rows: pd.DataFrame) -> pd.DataFrame:
+        ranges = {f"{end}_{c}": [getattr(rows[c], end)()] for c in ("first", "second") for end in ("min", "max")}
+        packed = {c: [rows[c].to_numpy("int64").tobytes()] for c in ("node", "copies")}
+        return pd.DataFrame({**ranges, **packed, "vectors": [b"".join(rows["vector"])]})
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for batch in batches:
+            kept = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+            while len(kept) >= block_rows:
+                yield block(kept.iloc[:block_rows])
+                kept = kept.iloc[block_rows:]
+        if kept is not None and len(kept):
+            yield block(kept)
+
+    return pack
+
+
+_BLOCK = "min_first double, max_first double, min_second double, max_second double, node binary, copies binary, vectors binary"
+
+
+def packed_blocks(vectors: DataFrame, components: np.ndarray, rows: int) -> DataFrame:
+    """All vectors in blocks: cut along the first component, and each slice along the second."""
+    turned = vectors.mapInPandas(_turn(components), "node long, copies long, first double, second double, vector binary")
+    slices = max(1, round(math.sqrt(rows / BLOCK_ROWS)))
+    blocks = turned.repartitionByRange(slices, "first").sortWithinPartitions("second").mapInPandas(_pack(BLOCK_ROWS), _BLOCK)
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
+
+
+def meeting_blocks(blocks: DataFrame, width: float) -> DataFrame:
+    """Every two blocks, and each block with itself, that are at most ``width`` apart in the first two components.
+
+    The hint has each task read its two parts of the stored blocks; otherwise
+    small tables would be gathered in the driver.
+    """
+    left, right = (blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in blocks.columns]) for side in ("a", "b"))
+    near = F.col("a_block") <= F.col("b_block")
+    for c in ("first", "second"):
+        near &= (F.col(f"a_min_{c}") <= F.col(f"b_max_{c}") + width) & (F.col(f"b_min_{c}") <= F.col(f"a_max_{c}") + width)
+    return left.join(right.hint("shuffle_replicate_nl"), near).select(
+        *[f"{side}_{c}" for side in ("a", "b") for c in ("block", "node", "copies", "vectors")]
+    )
+
+
+def _compare_blocks(threshold: float, size: int):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame, group in whole_groups(batches, ["band"]):
-            for _, rows in frame.groupby(group):
-                vectors = np.stack([np.frombuffer(v) for v in rows["vector"]])
-                node, copies, home = rows["node"].to_numpy(), rows["copies"].to_numpy(), rows["home"].to_numpy()
-                block, first, second = rows["block"].to_numpy(), rows["part_i"].iloc[0], rows["part_j"].iloc[0]
-                left = np.flatnonzero(block == first)
-                right = left if first == second else np.flatnonzero(block == second)
-                i, j = near_rows(vectors, home, left, right, threshold)
-                if not len(i):
-                    continue
-                links = np.bincount(i, copies[j], len(rows)) + np.bincount(j, copies[i], len(rows))
-                linked = np.flatnonzero(links)
-                stars = spanning_links(node[i], node[j]).set_index("a")["b"]
-                yield pd.DataFrame({
-                    "a": node[linked], "b": stars.reindex(node[linked]).fillna(pd.Series(node[linked], node[linked])).to_numpy("int64"),
-                    "links": links[linked].astype("int64"),
-                })
+        for pair in (pair for batch in batches for pair in batch.itertuples(index=False)):
+            a, b = (np.frombuffer(v).reshape(-1, size) for v in (pair.a_vectors, pair.b_vectors))
+            i, j = near_rows(a, a if pair.a_block == pair.b_block else b, threshold)
+            if len(i):
+                node_a, node_b, copies_a, copies_b = (np.frombuffer(v, "int64") for v in (pair.a_node, pair.b_node, pair.a_copies, pair.b_copies))
+                for node, own, others in ((node_a, i, copies_b[j]), (node_b, j, copies_a[i])):
+                    links = np.bincount(own, others, len(node)).astype("int64")
+                    linked = np.flatnonzero(links)
+                    yield pd.DataFrame({"a": node[linked], "b": node[linked], "links": links[linked]})
+                yield spanning_links(node_a[i], node_b[j]).assign(links=0)
 
     return compare
 
@@ -151,12 +183,8 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     components = principal_components(distinct, size["size"])
     width = math.sqrt(max(2 - 2 * threshold, 1e-6)) * (1 + 1e-9)
-    turned = stored(distinct.mapInPandas(_turn(components, width), "node long, copies long, band long, vector binary"), "vectors-turned")
-
-    meets = F.explode(F.array(*[F.struct(F.lit(up).alias("up"), F.lit(up == 0).alias("home")) for up in (0, 1, ROW - 1, ROW, ROW + 1)]))
-    banded = turned.withColumn("at", meets).select("node", "copies", "vector", (F.col("band") + F.col("at.up")).alias("band"), "at.home")
-    parts = dealt_by_part(split_groups(banded, ["band"], "node", BLOCK_ROWS, home="home"), ["band"])
-    linked = stored(parts.mapInPandas(_compare_tiles(threshold), "a long, b long, links long"), "vector-links")
+    pairs = meeting_blocks(packed_blocks(distinct, components, size["count"]), width)
+    linked = stored(pairs.mapInPandas(_compare_blocks(threshold, size["size"]), "a long, b long, links long"), "vector-links")
 
     n_links = linked.groupBy(F.col("a").alias("linked_node")).agg(F.sum("links").alias("links"))
     groups = connected_components(linked.select("a", "b"))
