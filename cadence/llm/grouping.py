@@ -102,7 +102,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     greater and the lesser neighbours of each node are hung on its least
     neighbour, until every component is a star. Rounds grow with the logarithm
     of the longest chain. Each round is stored, and a node with very many
-    neighbours is only ever aggregated and joined, never gathered in one task.
+    neighbours is only ever aggregated and joined, never gathered in memory. The
+    joins are merges, so that no table of nodes passes through the driver.
     """
     stars = stored(
         links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct(),
@@ -112,9 +113,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state[0]:
         both = stars.unionByName(stars.select(F.col("component").alias("node"), F.col("node").alias("component")))
         least = both.groupBy("node").agg(F.least(F.min("component"), F.col("node")).alias("least"))
-        greater = both.join(least, "node").where("component > node").select(F.col("component").alias("node"), F.col("least").alias("component"))
+        greater = both.join(least.hint("merge"), "node").where("component > node").select(F.col("component").alias("node"), F.col("least").alias("component"))
         least = greater.groupBy("node").agg(F.min("component").alias("least"))
-        lesser = greater.join(least, "node").where("component != least").select(F.col("component").alias("node"), F.col("least").alias("component"))
+        lesser = greater.join(least.hint("merge"), "node").where("component != least").select(F.col("component").alias("node"), F.col("least").alias("component"))
         stars = stored(
             lesser.unionByName(least.withColumnRenamed("least", "component")).distinct(), "components"
         )

@@ -121,16 +121,19 @@ def simhash_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max
     links reach. One row per input row. Texts without words have fingerprint
     zero and are linked like any other. Null ids are never the least unless a
     group has no other. An empty table gives an empty result.
+
+    All joins are merges: their tables have a row for each fingerprint, and grow
+    too large to be sent whole to every machine by way of the driver.
     """
     prints = stored(fingerprint_documents(documents, shingle_words), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "fingerprints-distinct")
     groups = connected_components(near_fingerprints(distinct, max_bits))
-    named = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+    named = distinct.join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("component")
     )
     least = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    of_print = named.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(of_print, "fingerprint").select(
+    of_print = named.join(least.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(of_print.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -139,7 +142,7 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WO
     """One row of each group, with its columns unchanged: the least doc_id, null last; of equal ids, any one row."""
     numbered = stored(documents.withColumn("__row", F.monotonically_increasing_id()), "near-copies")
     groups = simhash_groups(numbered.select(F.col("__row").alias("doc_id"), "text"), shingle_words, max_bits)
-    members = groups.select(F.col("doc_id").alias("__row"), "component_id").join(numbered.select("__row", "doc_id"), "__row")
+    members = groups.select(F.col("doc_id").alias("__row"), "component_id").join(numbered.select("__row", "doc_id").hint("merge"), "__row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("doc_id"), "__row"))
     kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first.__row").alias("__row"))
-    return numbered.join(kept, "__row", "left_semi").select(*documents.columns)
+    return numbered.join(kept.hint("merge"), "__row", "left_semi").select(*documents.columns)
