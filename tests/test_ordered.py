@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.functions.numeric import hours_from_minutes
 from cadence.operators import correlate, ordered
 
 START = dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc)
@@ -52,3 +53,12 @@ def test_links_are_not_shuffled_or_sorted(busy):
     plan = correlate.production_incident_links(*busy)._jdf.queryExecution().optimizedPlan().toString()
     after = plan.split("MapInArrow")[0]
     assert "MapInArrow" in plan and "Sort" not in after and "Repartition" not in after
+
+
+def test_failure_view_divides_nothing_for_each_pair(spark, busy):
+    view = correlate.cfr_analysis(*busy)
+    assert "/" not in view._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert "BroadcastExchange" not in view._jdf.queryExecution().executedPlan().toString()
+    minutes = spark.range(1441).withColumnRenamed("id", "m")
+    assert minutes.where(~correlate._hours_of_minutes("m", 1440).eqNullSafe(hours_from_minutes("m"))).count() == 0
+    assert view.schema["hours_after_deployment"].dataType.simpleString() == "decimal(10,2)"
