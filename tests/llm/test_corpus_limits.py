@@ -31,6 +31,34 @@ def test_stops_and_commas_after_every_letter():
     assert not wrong
 
 
+def test_words_with_marks_digits_and_special_tokens():
+    bpe = vocabulary.WordBpe(vocabulary.vocabulary_path("word_bpe_49k.json"))
+    parts = [*"aBsStT019.,!'|<>_- \n\x00\x1f", "<|endoftext|>", "<|ENDOFTEXT|>", "'re", "\u0130", "\u030c", "\u0338", "J", "É", "\u00a0", "漢", "\ufb2a", "क़"]
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 20, 20_000)]
+    ids, starts = bpe.encode(pa.array(texts))
+    whole = bpe.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    wrong = [t for t, a, b, w in zip(texts, starts, starts[1:], whole, strict=False) if ids[a:b].tolist() != w.ids]
+    assert not wrong
+
+
+def test_a_word_is_encoded_once_whatever_stands_beside_it():
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.words = tokenizer, []
+
+        def encode_batch_fast(self, texts, **options):
+            self.words += [word for text in texts for word in text.split()]
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    bpe = vocabulary.WordBpe(vocabulary.vocabulary_path("word_bpe_49k.json"))
+    bpe.tokenizer = Counting(bpe.tokenizer)
+    marks = ["", ".", ",", "!!", "###", ")", "...", ":", "12", "-7"]
+    for shape in ("{}{}", "({}{}"):
+        bpe.encode(pa.array([shape.format(word, mark) for word in WORDS for mark in marks]))
+    assert sorted(bpe.tokenizer.words) == sorted([*WORDS, *marks[1:8], "1", "2", "7", "-", "("])
+
+
 def test_scores_without_labels_or_with_one(spark):
     rows = spark.createDataFrame([(i, words(i, 9)) for i in range(1, 30)], "doc_id long, text string")
     labels = "doc_id long, toxic int"
